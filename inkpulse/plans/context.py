@@ -109,3 +109,51 @@ class Derived:
     @cached_property
     def percentiles(self) -> DataFrame:
         return engagement_percentile(self.user_stats)
+
+    # -------------------------------------------------------------- ranking
+    @cached_property
+    def pool(self) -> DataFrame:
+        """Catalogue articles that have a vector."""
+        return self.vectors.select("news_id", "vec")
+
+    def top_n(self, n: int, readers: DataFrame | None = None, exclude_history: bool = True):
+        """Top n unread pool articles per reader (crowd profile for cold readers)."""
+        from inkpulse.operators.ranking import recommend_top_n
+
+        who = self.resolved if readers is None else readers
+        vecs = who.select("user_id", F.col("vec_or_global").alias("vec"))
+        exclude = self.history.select("user_id", "news_id") if exclude_history else None
+        return recommend_top_n(vecs, self.pool, n, exclude)
+
+    @cached_property
+    def desks(self) -> list[str]:
+        from inkpulse.operators.propensity import desk_levels
+
+        return desk_levels(self.articles)
+
+    @cached_property
+    def reader_features(self) -> DataFrame:
+        from inkpulse.operators.propensity import reader_features
+
+        return reader_features(self.resolved, self.history_length, self.entropy)
+
+    @cached_property
+    def article_features(self) -> DataFrame:
+        from inkpulse.operators.propensity import article_features
+
+        return article_features(self.articles, self.vectors, self.popularity)
+
+    @cached_property
+    def click_features(self) -> DataFrame:
+        from inkpulse.operators.propensity import click_features
+
+        return click_features(self.events, self.reader_features, self.article_features, self.desks)
+
+    def click_model(self, split: str = "train"):
+        from inkpulse.operators.propensity import fit_click_logistic
+
+        key = f"_click_model_{split}"
+        if key not in self.__dict__:
+            rows = self.click_features.where(F.col("split") == split)
+            self.__dict__[key] = fit_click_logistic(rows, self.desks)
+        return self.__dict__[key]

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkpulse.operators import engagement, fatigue, logs, profiles, timing
+from inkpulse.operators import (
+    engagement,
+    fatigue,
+    guardrails,
+    logs,
+    profiles,
+    propensity,
+    ranking,
+    timing,
+)
 from inkpulse.plans.context import Derived
 
 
@@ -166,3 +175,322 @@ def frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 def fatigue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     d = Derived(spark, data_dir)
     return fatigue.fatigue_report(d.t.send_requests, d.percentiles)
+
+
+# -------------------------------------------------------------- ranking
+
+SHORTLIST = 200
+RECOMMEND_SHORTLIST = 400
+CAMPAIGN = "morning_brief"
+
+
+def unseen_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (profiled reader, encodable article) pair the reader has not read."""
+    d = Derived(spark, data_dir)
+    return ranking.unseen_candidates(d.profiles.select("user_id"), d.pool, d.history)
+
+
+def recommend_top_n(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Each reader's n unread catalogue articles closest to their taste."""
+    return Derived(spark, data_dir).top_n(n)
+
+
+def score_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.score_by_content(d.dev, d.resolved, d.vectors)
+
+
+def score_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.score_by_popularity(d.dev, d.popularity)
+
+
+def _dev_slates(d: Derived) -> DataFrame:
+    return ranking.evaluable_impressions(d.impressions.where(F.col("split") == "dev"))
+
+
+def evaluable_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dev_slates(Derived(spark, data_dir))
+
+
+def _content_metrics(spark, data_dir):
+    d = Derived(spark, data_dir)
+    scored = ranking.score_by_content(d.dev, d.resolved, d.vectors)
+    return ranking.slate_metrics(scored, _dev_slates(d))
+
+
+def impression_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _content_metrics(spark, data_dir).select("row_seq", "auc")
+
+
+def impression_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _content_metrics(spark, data_dir).select("row_seq", "mrr")
+
+
+def impression_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _content_metrics(spark, data_dir).select("row_seq", "ndcg_5", "ndcg_10")
+
+
+def ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content ranker against the popularity baseline on evaluable dev slates."""
+    d = Derived(spark, data_dir)
+    dev_lines = d.impressions.where(F.col("split") == "dev")
+    slates = ranking.evaluable_impressions(dev_lines)
+    clicks = F.aggregate("slate", F.lit(0), lambda acc, t: acc + t["clicked"])
+    skipped = dev_lines.agg(
+        F.count_if(~((clicks > 0) & (clicks < F.size("slate")))).alias("skipped")
+    )
+    policies = {
+        "content": ranking.score_by_content(d.dev, d.resolved, d.vectors),
+        "popularity": ranking.score_by_popularity(d.dev, d.popularity),
+    }
+    return ranking.ranking_report(policies, slates, skipped)
+
+
+def global_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.global_auc(ranking.score_by_content(d.dev, d.resolved, d.vectors))
+
+
+def precision_at_k(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.precision_at_k(ranking.score_by_content(d.dev, d.resolved, d.vectors), k)
+
+
+def campaign_pool(spark: SparkSession, data_dir: str, size: int = 500) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.campaign_pool(d.popularity, d.vectors, size)
+
+
+def desk_representatives(spark: SparkSession, data_dir: str, n_arms: int = 12) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.desk_representatives(
+        d.articles, logs.article_order(d.t.news), d.popularity, n_arms
+    )
+
+
+def cap_training_rows(spark: SparkSession, data_dir: str, cap: int = 300_000) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return ranking.cap_training_rows(d.impressions.where(F.col("split") == "train"), cap)
+
+
+# ----------------------------------------------------------- propensity
+
+
+def click_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Design matrix of the click model for every logged event."""
+    return Derived(spark, data_dir).click_features.select(
+        "row_seq",
+        "pos",
+        "split",
+        "clicked",
+        "cosine",
+        "log_history",
+        "entropy",
+        "hour",
+        "popularity",
+        "desk_onehot",
+    )
+
+
+def fit_click_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient table of the class-balanced logistic click model."""
+    return Derived(spark, data_dir).click_model("train").coefficients
+
+
+def fit_click_gbdt(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """Boosted-tree click model; returns its feature importances."""
+    d = Derived(spark, data_dir)
+    rows = d.click_features.where(F.col("split") == "train")
+    model, names = propensity.fit_click_gbdt(rows, d.desks, rounds=rounds)
+    imp = model.featureImportances.toArray().tolist()
+    return spark.createDataFrame(
+        list(zip(names, [float(x) for x in imp])), "feature string, importance double"
+    ).withColumn("trees", F.lit(model.getNumTrees))
+
+
+def score_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    model = d.click_model("train")
+    dev = d.click_features.where(F.col("split") == "dev")
+    return dev.select("row_seq", "pos", "clicked", model.propensity().alias("propensity"))
+
+
+def audience_report(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """Pooled AUC, precision of the top k events, base rate and lift on dev."""
+    d = Derived(spark, data_dir)
+    model = d.click_model("train")
+    dev = d.click_features.where(F.col("split") == "dev").select(
+        "row_seq", "pos", "clicked", model.propensity().alias("score")
+    )
+    auc = ranking.global_auc(dev).select("auc")
+    prec = ranking.precision_at_k(dev, k).select(
+        F.col("precision").alias(f"precision_at_{k}"), "base_rate", "lift"
+    )
+    n_train = d.train.agg(F.count(F.lit(1)).alias("n_train_rows"))
+    n_eval = dev.agg(F.count(F.lit(1)).alias("n_eval_rows"))
+    return auc.crossJoin(prec).crossJoin(n_train).crossJoin(n_eval)
+
+
+def _augmented_audience(d: Derived, pool: DataFrame, k: int) -> DataFrame:
+    """Top k profiled readers per pool article by the logistic click model.
+
+    The logit splits into (coefficient of cosine) * u.v plus a reader part
+    plus an article part, so with augmented vectors [u, 1, r] and
+    [c v, a, 1] it is one dot product and the blocked top-N applies.
+    """
+    model = d.click_model("train")
+    coef = {r["feature"]: r for r in model.coefficients.collect()}
+
+    def term(name, col):
+        r = coef[name]
+        return F.lit(r["coefficient"]) * (col - F.lit(r["mean"])) / F.lit(r["scale"])
+
+    c_cos = coef["cosine"]["coefficient"] / coef["cosine"]["scale"]
+    hours = d.send_hours.select("user_id", "send_hour")
+    readers = (
+        d.profiles.select("user_id")
+        .join(d.reader_features, "user_id", "left")
+        .join(hours, "user_id", "left")
+        .withColumn("send_hour", F.coalesce("send_hour", F.lit(12)))
+    )
+    reader_part = (
+        term("log_history", F.col("log_history"))
+        + term("entropy", F.col("entropy"))
+        + term("hour", F.col("send_hour").cast("double"))
+        - F.lit(c_cos * coef["cosine"]["mean"])
+    )
+    uvec = F.when(F.col("cold"), F.transform("uvec", lambda x: x * 0.0)).otherwise(F.col("uvec"))
+    items = readers.select(
+        F.col("user_id").alias("cid"),
+        F.concat(uvec, F.array(F.lit(1.0), reader_part)).alias("vec"),
+    )
+    arts = pool.select("news_id").join(d.article_features, "news_id", "left")
+    onehot = sum(
+        (
+            term(f"desk={desk}", F.when(F.col("category") == desk, 1.0).otherwise(0.0))
+            for desk in d.desks
+        ),
+        F.lit(0.0),
+    )
+    article_part = (
+        F.lit(coef["intercept"]["coefficient"]) + term("popularity", F.col("popularity")) + onehot
+    )
+    queries = arts.select(
+        F.col("news_id").alias("qid"),
+        F.concat(
+            F.transform("avec", lambda x: x * F.lit(c_cos)), F.array(article_part, F.lit(1.0))
+        ).alias("vec"),
+    )
+    top = ranking.top_matches(queries, items, k)
+    return top.select(
+        F.col("qid").alias("news_id"),
+        "rank",
+        F.col("cid").alias("user_id"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score")))).alias("propensity"),
+    ).join(hours, "user_id", "left").withColumn("send_hour", F.coalesce("send_hour", F.lit(12)))
+
+
+def build_audience(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """For each pool article, the k readers most likely to click at their hour."""
+    d = Derived(spark, data_dir)
+    pool = ranking.campaign_pool(d.popularity, d.vectors, 500)
+    top = _augmented_audience(d, pool, k)
+    return top.join(d.articles.select("news_id", "title", "category"), "news_id", "left").select(
+        "news_id", "rank", "user_id", "propensity", F.col("send_hour").cast("int"), "title", "category"
+    )
+
+
+# ----------------------------------------------------------- guardrails
+
+
+def _shortlist(d: Derived, n: int = SHORTLIST, readers: DataFrame | None = None) -> DataFrame:
+    return guardrails.shortlist_with_vectors(d.top_n(n, readers), d.vectors, d.articles)
+
+
+def _pins(d: Derived, campaign: str, k: int = 5) -> DataFrame:
+    return guardrails.pins_with_vectors(
+        guardrails.campaign_pins(d.t.desk_rules, campaign, k), d.vectors, d.articles
+    )
+
+
+def editorial_boost(spark: SparkSession, data_dir: str, campaign: str = CAMPAIGN) -> DataFrame:
+    d = Derived(spark, data_dir)
+    boosts = guardrails.latest_boosts(d.t.desk_rules, campaign)
+    return guardrails.editorial_boost(d.top_n(SHORTLIST), boosts).select(
+        "user_id", "rank", "news_id", "score", "boost", "boosted"
+    )
+
+
+def mmr_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    out = guardrails.mmr_rerank(_shortlist(d), guardrails.MmrParams(5, 0.7, None))
+    return out.select("user_id", "rank", "news_id", "relevance", "mmr_score")
+
+
+def mmr_desk_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    out = guardrails.mmr_rerank(_shortlist(d), guardrails.MmrParams(5, 0.7, 2))
+    return out.select("user_id", "rank", "news_id", "relevance", "mmr_score")
+
+
+def mmr_pins(spark: SparkSession, data_dir: str, campaign: str = CAMPAIGN) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return guardrails.mmr_rerank(
+        _shortlist(d), guardrails.MmrParams(5, 0.7, 2), pins=_pins(d, campaign)
+    )
+
+
+def guardrail_report(spark: SparkSession, data_dir: str, campaign: str = CAMPAIGN) -> DataFrame:
+    """Guarded editorial send against the plain top 5, per reader."""
+    d = Derived(spark, data_dir)
+    top = d.top_n(SHORTLIST)
+    boosts = guardrails.latest_boosts(d.t.desk_rules, campaign)
+    boosted = guardrails.editorial_boost(top, boosts).withColumnRenamed("score", "cosine")
+    short = guardrails.shortlist_with_vectors(boosted, d.vectors, d.articles, relevance="boosted")
+    guarded = guardrails.mmr_rerank(short, guardrails.MmrParams(5, 0.7, 2), pins=_pins(d, campaign))
+    plain = top.where(F.col("rank") <= 5)
+    keys = ["user_id"]
+    g_div = guardrails.list_diversity(guarded, d.vectors, keys).select(
+        "user_id", F.col("diversity").alias("guarded_diversity")
+    )
+    p_div = guardrails.list_diversity(plain, d.vectors, keys).select(
+        "user_id", F.col("diversity").alias("plain_diversity")
+    )
+    g_desk = guardrails.category_spread(guarded, d.articles, keys).withColumnRenamed(
+        "desks", "guarded_desks"
+    )
+    p_desk = guardrails.category_spread(plain, d.articles, keys).withColumnRenamed(
+        "desks", "plain_desks"
+    )
+    reader_vec = d.resolved.select("user_id", F.col("vec_or_global").alias("u"))
+    g_rel = (
+        guarded.join(d.vectors.select("news_id", "vec"), "news_id", "left")
+        .join(reader_vec, "user_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.sum(
+                F.when(F.col("vec").isNull(), F.lit(0.0)).otherwise(
+                    profiles.cosine(F.col("u"), F.col("vec"))
+                )
+            ).alias("g_sum")
+        )
+    )
+    p_rel = plain.groupBy("user_id").agg(F.sum("score").alias("p_sum"))
+    return (
+        p_div.join(g_div, "user_id", "full")
+        .join(g_desk, "user_id", "full")
+        .join(p_desk, "user_id", "full")
+        .join(g_rel, "user_id", "full")
+        .join(p_rel, "user_id", "full")
+        .select(
+            "user_id",
+            F.coalesce("guarded_diversity", F.lit(0.0)).alias("guarded_diversity"),
+            F.coalesce("plain_diversity", F.lit(0.0)).alias("plain_diversity"),
+            F.coalesce("guarded_desks", F.lit(0)).cast("long").alias("guarded_desks"),
+            F.coalesce("plain_desks", F.lit(0)).cast("long").alias("plain_desks"),
+            F.when(F.coalesce("p_sum", F.lit(0.0)) > 0, F.coalesce("g_sum", F.lit(0.0)) / F.col("p_sum"))
+            .otherwise(F.lit(1.0))
+            .alias("relevance_retained"),
+        )
+    )

@@ -6,6 +6,7 @@ import pytest
 
 from inkpulse.operators import engagement_sql as esql
 from inkpulse.operators import logs_sql as lsql
+from inkpulse.operators import ranking_sql as rsql
 from inkpulse.plans import jobs
 
 from .conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -39,6 +40,20 @@ CASES = [
     ("unsubscribe_risk", esql.UNSUBSCRIBE_RISK, ["user_id", "sends"]),
     ("frequency_cap", esql.FREQUENCY_CAP, ["request_id"]),
     ("fatigue_report", esql.FATIGUE_REPORT, ["week_start"]),
+    ("score_by_content", rsql.SCORE_BY_CONTENT, ["row_seq", "pos"]),
+    ("score_by_popularity", rsql.SCORE_BY_POPULARITY, ["row_seq", "pos"]),
+    ("evaluable_impressions", rsql.EVALUABLE_IMPRESSIONS, ["row_seq"]),
+    ("impression_auc", rsql.IMPRESSION_AUC, ["row_seq"]),
+    ("impression_mrr", rsql.IMPRESSION_MRR, ["row_seq"]),
+    ("impression_ndcg", rsql.IMPRESSION_NDCG, ["row_seq"]),
+    ("ranking_report", rsql.RANKING_REPORT, ["policy"]),
+    ("global_auc", rsql.GLOBAL_AUC, None),
+    ("precision_at_k", rsql.PRECISION_AT_K, None),
+    ("campaign_pool", rsql.CAMPAIGN_POOL, ["rank"]),
+    ("desk_representatives", rsql.DESK_REPRESENTATIVES, ["category"]),
+    ("cap_training_rows", rsql.CAP_TRAINING_ROWS, ["row_seq"]),
+    ("recommend_top_n", rsql.RECOMMEND_TOP_N, ["user_id", "rank"]),
+    ("unseen_candidates", rsql.UNSEEN_CANDIDATES, ["user_id", "news_id"]),
 ]
 
 
