@@ -7,17 +7,18 @@ desks in ascending order (no level dropped; all zero off-catalogue).
 
 The logistic model standardises each column by its population mean and
 deviation (1 if zero) and minimises 0.5|b|^2 + C * sum w * logloss with
-balanced class weights w = n / (2 n_class). MLlib minimises
-(1/sum w) * sum w * logloss + regParam/2 |b|^2, so regParam = 1 / (C sum w)
-gives the same optimum. The fitted model is a small coefficient table; a
-score is a sigmoid expression over it, so scoring stays in the JVM.
+balanced class weights w = n / (2 n_class), by Newton steps whose gradient
+and Hessian are Spark aggregates (one pass per step, a handful of steps).
+The fitted model is a small coefficient table; a score is a sigmoid
+expression over it, so scoring stays in the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ class SingleClassError(ValueError):
 
 
 def fit_click_logistic(
-    rows: DataFrame, desks: list[str], c: float = 1.0, max_iter: int = 1000
+    rows: DataFrame, desks: list[str], c: float = 1.0, max_iter: int = 100
 ) -> ClickModel:
     """Class-balanced L2 logistic regression on standardised design columns."""
     spark = rows.sparkSession
@@ -142,38 +143,88 @@ def fit_click_logistic(
         raise SingleClassError("click model needs both clicked and unclicked events")
     means = [float(stats[f"m{i}"]) for i in range(len(feats))]
     scales = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(feats))]
-    scaled = rows.select(
-        F.col("clicked").cast("double").alias("label"),
-        F.when(F.col("clicked") == 1, F.lit(n / (2.0 * pos)))
-        .otherwise(F.lit(n / (2.0 * (n - pos))))
-        .alias("w"),
-        *[
-            ((col - F.lit(means[i])) / F.lit(scales[i])).alias(f"x{i}")
-            for i, (_, col) in enumerate(feats)
-        ],
+    xs = [((col - F.lit(means[i])) / F.lit(scales[i])) for i, (_, col) in enumerate(feats)]
+    weight = F.when(F.col("clicked") == 1, F.lit(n / (2.0 * pos))).otherwise(
+        F.lit(n / (2.0 * (n - pos)))
     )
-    assembled = VectorAssembler(
-        inputCols=[f"x{i}" for i in range(len(feats))], outputCol="features"
-    ).transform(scaled)
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="w",
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-12,
+    scaled = rows.select(
+        F.col("clicked").cast("double").alias("y"),
+        weight.alias("w"),
+        *[x.alias(f"x{i}") for i, x in enumerate(xs)],
     )
-    model = lr.fit(assembled)
-    coef = model.coefficients.toArray().tolist()
-    table = [(name, means[i], scales[i], float(coef[i])) for i, (name, _) in enumerate(feats)]
-    table.append(("intercept", 0.0, 1.0, float(model.intercept)))
+    theta = newton_logistic(scaled, len(feats), c, max_iter)
+    table = [(name, means[i], scales[i], float(theta[i])) for i, (name, _) in enumerate(feats)]
+    table.append(("intercept", 0.0, 1.0, float(theta[-1])))
     df = spark.createDataFrame(table, "feature string, mean double, scale double, coefficient double")
     return ClickModel(df, desks)
 
 
+def _partials_fn(theta: np.ndarray, p: int):
+    def run(batches):
+        import pandas as pd
+
+        f_sum, g_sum, h_sum = 0.0, np.zeros(p + 1), np.zeros((p + 1, p + 1))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([pdf[f"x{i}"].to_numpy(dtype=float) for i in range(p)] + [np.ones(len(pdf))])
+            y = pdf["y"].to_numpy(dtype=float)
+            w = pdf["w"].to_numpy(dtype=float)
+            z = x @ theta
+            prob = 1.0 / (1.0 + np.exp(-z))
+            loss = np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z
+            f_sum += float(w @ loss)
+            g_sum += x.T @ (w * (prob - y))
+            h_sum += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+        yield pd.DataFrame({"f": [f_sum], "g": [g_sum.tolist()], "h": [h_sum.ravel().tolist()]})
+
+    return run
+
+
+def newton_logistic(rows: DataFrame, p: int, c: float = 1.0, max_iter: int = 100, tol=1e-10):
+    """Minimise 0.5|b|^2 + c * sum w * logloss (intercept unpenalised) by Newton steps.
+
+    `rows` holds y, w and x0..x{p-1}. It is checkpointed once; each step is
+    then one pass in which every partition contributes its partial
+    objective, gradient and (p+1) x (p+1) Hessian: one small row per
+    partition, summed on the driver. The solve happens on that small matrix. The objective is strictly
+    convex, so the optimum is unique; a step that raises it is halved.
+    """
+    from inkpulse.functions.ordering import require_checkpoint_dir
+
+    require_checkpoint_dir(rows.sparkSession)
+    data = rows.checkpoint(eager=True)
+    q = p + 1
+    penal = np.r_[np.ones(p), 0.0]
+    schema = "f double, g array<double>, h array<double>"
+
+    def stats(th):
+        parts = data.mapInPandas(_partials_fn(th, p), schema).collect()
+        f_all = sum(r["f"] for r in parts)
+        g_all = np.sum([np.asarray(r["g"], dtype=float) for r in parts], axis=0)
+        h_all = np.sum([np.asarray(r["h"], dtype=float) for r in parts], axis=0)
+        f = 0.5 * float(np.sum(penal * th * th)) + c * f_all
+        g = penal * th + c * g_all
+        hm = c * h_all.reshape(q, q) + np.diag(penal)
+        return f, g, hm
+
+    theta = np.zeros(q)
+    f, g, hm = stats(theta)
+    for _ in range(max_iter):
+        step = np.linalg.solve(hm, g)
+        scale = 1.0
+        while True:
+            cand = theta - scale * step
+            f2, g2, h2 = stats(cand)
+            if f2 <= f + 1e-12 * abs(f) or scale < 1e-6:
+                break
+            scale /= 2.0
+        theta, f, g, hm = cand, f2, g2, h2
+        if np.max(np.abs(scale * step)) < tol:
+            break
+    return theta
+
+
 def fit_click_gbdt(rows: DataFrame, desks: list[str], rounds: int = 200, seed: int = 42):
     """Boosted trees on the raw design columns (no scaling, no class weights)."""
     feats = feature_columns(desks)

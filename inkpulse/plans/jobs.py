@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkpulse.operators import (
+    bandits,
     engagement,
+    experiments,
     fatigue,
     guardrails,
     logs,
+    offpolicy,
     profiles,
     propensity,
     ranking,
@@ -494,3 +497,199 @@ def guardrail_report(spark: SparkSession, data_dir: str, campaign: str = CAMPAIG
             .alias("relevance_retained"),
         )
     )
+
+
+# ---------------------------------------------------------- experiments
+
+
+def _trial(d: Derived, need_score: bool = False) -> DataFrame:
+    return experiments.trial_rows(d.t.trial_outcomes, need_score)
+
+
+def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-proportion z-test of conversion per experiment."""
+    return experiments.ab_test(_trial(Derived(spark, data_dir)))
+
+
+def average_treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.average_treatment_effect(_trial(Derived(spark, data_dir)))
+
+
+def uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.uplift_curve(_trial(Derived(spark, data_dir), True))
+
+
+def auuc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.auuc(_trial(Derived(spark, data_dir), True))
+
+
+def qini(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.qini(_trial(Derived(spark, data_dir), True))
+
+
+def uplift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.uplift_report(_trial(Derived(spark, data_dir), True))
+
+
+def uplift_scores(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+    """T-learner uplift per subject from boosted models fitted per experiment arm."""
+    return experiments.uplift_scores(_trial(Derived(spark, data_dir)), rounds=rounds)
+
+
+def assign_arms(spark: SparkSession, data_dir: str, per_arm: int = 2000, seed: int = 42):
+    return experiments.assign_arms(Derived(spark, data_dir).profiles, per_arm, seed)
+
+
+def _policy_sends(d: Derived, arms: DataFrame, emails: int) -> DataFrame:
+    """Control: top pool articles at the crowd's hour; treatment: personal picks."""
+    pool = ranking.campaign_pool(d.popularity, d.vectors, 500).where(F.col("rank") <= emails)
+    hours = d.send_hours.select("user_id", "send_hour", "global_best_hour")
+    control = (
+        arms.where(F.col("arm") == "control")
+        .crossJoin(F.broadcast(pool.select("rank", "news_id")))
+        .join(hours, "user_id", "left")
+        .select("user_id", "arm", "rank", "news_id", F.col("global_best_hour").alias("send_hour"))
+    )
+    treated = arms.where(F.col("arm") == "treatment")
+    picks = d.top_n(emails, d.resolved.join(treated.select("user_id"), "user_id", "left_semi"))
+    treatment = (
+        picks.join(treated, "user_id")
+        .join(hours, "user_id", "left")
+        .select("user_id", "arm", "rank", "news_id", "send_hour")
+    )
+    return control.unionByName(treatment)
+
+
+def experiment_sends(spark: SparkSession, data_dir: str, emails: int = 3) -> DataFrame:
+    """The emails each experiment arm receives."""
+    d = Derived(spark, data_dir)
+    arms = experiments.assign_arms(d.profiles, 2000, 42)
+    return _policy_sends(d, arms, emails).select(
+        "user_id", "arm", F.col("rank").cast("int"), "news_id", F.col("send_hour").cast("int")
+    )
+
+
+def model_policy_value(spark: SparkSession, data_dir: str, emails: int = 3) -> DataFrame:
+    """Expected click rate of the popularity and personal policies under a dev-fitted model."""
+    d = Derived(spark, data_dir)
+    model = d.click_model("dev")
+    readers = d.profiles.select("user_id")
+    arms = readers.select("user_id", F.lit("control").alias("arm")).unionByName(
+        readers.select("user_id", F.lit("treatment").alias("arm"))
+    )
+    sends = _policy_sends(d, arms, emails).withColumn(
+        "policy", F.when(F.col("arm") == "control", "popularity").otherwise("personal")
+    )
+    rows = propensity.click_features(
+        sends.withColumnRenamed("send_hour", "hour"), d.reader_features, d.article_features, d.desks
+    )
+    return rows.groupBy("policy").agg(
+        F.count(F.lit(1)).alias("sends"), F.avg(model.propensity()).alias("value")
+    )
+
+
+# ------------------------------------------------------------ off-policy
+
+
+def _log(d: Derived) -> DataFrame:
+    return offpolicy.log_rows(d.t.decisions)
+
+
+def importance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.importance_weights(_log(Derived(spark, data_dir)))
+
+
+def ips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.ips(_log(Derived(spark, data_dir)))
+
+
+def snips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.snips(_log(Derived(spark, data_dir)))
+
+
+def doubly_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.doubly_robust(_log(Derived(spark, data_dir)))
+
+
+def effective_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.effective_sample_size(_log(Derived(spark, data_dir)))
+
+
+def off_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offpolicy.off_policy_report(_log(Derived(spark, data_dir)))
+
+
+def logging_policy(spark: SparkSession, data_dir: str, epsilon: float = 0.15) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return offpolicy.logging_policy(d.t.decisions, d.popularity, epsilon)
+
+
+def target_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return offpolicy.target_policy(d.t.decisions, d.resolved, d.vectors)
+
+
+def reward_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = Derived(spark, data_dir)
+    return offpolicy.reward_features(d.t.decisions, d.resolved, d.vectors, d.history_length)
+
+
+def reward_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge reward model; predictions for the logged and the target action."""
+    d = Derived(spark, data_dir)
+    rows = _log(d).select("decision_id", "r")
+    logged = offpolicy.reward_features(d.t.decisions, d.resolved, d.vectors, d.history_length)
+    train = rows.join(logged, "decision_id")
+    b0, beta = offpolicy.fit_ridge(train, offpolicy.REWARD_FEATURES, "r", 1.0)
+    target = offpolicy.target_policy(d.t.decisions, d.resolved, d.vectors)
+    with_target = d.t.decisions.dropDuplicates(["decision_id"]).join(
+        target.select("decision_id", "target_news_id"), "decision_id"
+    )
+    target_cos = offpolicy.reward_features(
+        with_target, d.resolved, d.vectors, d.history_length, article_col="target_news_id"
+    ).select("decision_id", F.col("cosine").alias("target_cosine"))
+    j = train.join(target_cos, "decision_id", "left")
+    feats = [F.col(f) for f in offpolicy.REWARD_FEATURES]
+    tfeats = [F.col("target_cosine")] + feats[1:]
+
+    def clip01(c):
+        return F.least(F.lit(1.0), F.greatest(F.lit(0.0), c))
+
+    return j.select(
+        "decision_id",
+        clip01(offpolicy.predict(b0, beta, feats)).alias("q_logged"),
+        clip01(offpolicy.predict(b0, beta, tfeats)).alias("q_target"),
+    )
+
+
+# --------------------------------------------------------------- bandits
+
+
+def _rounds(d: Derived) -> DataFrame:
+    return bandits.valid_rounds(d.t.bandit_rounds)
+
+
+def arm_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bandits.arm_posteriors(_rounds(Derived(spark, data_dir)))
+
+
+def thompson_assign(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    r = _rounds(Derived(spark, data_dir))
+    return bandits.thompson_assign(bandits.latest_contexts(r), bandits.arm_posteriors(r), seed)
+
+
+def epsilon_greedy_assign(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    r = _rounds(Derived(spark, data_dir))
+    return bandits.epsilon_greedy_assign(bandits.latest_contexts(r), bandits.arm_sums(r), 0.1, seed)
+
+
+def best_static_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bandits.best_static_arm(_rounds(Derived(spark, data_dir)))
+
+
+def regret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bandits.regret_report(_rounds(Derived(spark, data_dir)))
+
+
+def bandit_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bandits.bandit_contexts(Derived(spark, data_dir).profiles)
