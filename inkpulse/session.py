@@ -28,8 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
     Jobs that cut lineage or keep stream state write only below this folder.
+    A local-mode session without the setting gets a fresh folder of its own;
+    on a cluster the setting is required.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="inkpulse-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
