@@ -67,7 +67,13 @@ def _with_exclusions(queries: DataFrame, exclude: DataFrame | None) -> DataFrame
 def _top_block(n: int):
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "score": []})
+            return pd.DataFrame(
+                {
+                    "qid": pd.Series([], dtype=object),
+                    "cid": pd.Series([], dtype=object),
+                    "score": pd.Series([], dtype=float),
+                }
+            )
         right = right.sort_values("cid", kind="stable").reset_index(drop=True)
         ids = right["cid"].to_numpy()
         index = {cid: i for i, cid in enumerate(ids)}

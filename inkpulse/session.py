@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -42,3 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
+
+
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Writes `df` once as Parquet below the shared checkpoint folder and
+    reads it back: a lineage cut that costs one pass over the data (a
+    reliable `checkpoint()` computes its input twice unless it is cached),
+    and that a lost executor does not undo.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "inkpulse-tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
