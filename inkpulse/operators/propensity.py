@@ -130,8 +130,18 @@ def fit_click_logistic(
     rows: DataFrame, desks: list[str], c: float = 1.0, max_iter: int = 100
 ) -> ClickModel:
     """Class-balanced L2 logistic regression on standardised design columns."""
+    from inkpulse.session import materialize
+
     spark = rows.sparkSession
     feats = feature_columns(desks)
+    # The design columns feed two passes (scaling statistics, then Newton
+    # steps); computing them once halves the cost of the fit.
+    design = materialize(
+        rows.select(F.col("clicked"), *[col.alias(f"f{i}") for i, (_, col) in enumerate(feats)]),
+        "click_design",
+    )
+    feats = [(name, F.col(f"f{i}")) for i, (name, _) in enumerate(feats)]
+    rows = design
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("clicked").alias("pos"),
@@ -184,16 +194,16 @@ def _partials_fn(theta: np.ndarray, p: int):
 def newton_logistic(rows: DataFrame, p: int, c: float = 1.0, max_iter: int = 100, tol=1e-10):
     """Minimise 0.5|b|^2 + c * sum w * logloss (intercept unpenalised) by Newton steps.
 
-    `rows` holds y, w and x0..x{p-1}. It is checkpointed once; each step is
+    `rows` holds y, w and x0..x{p-1}. It is written once below the
+    checkpoint folder (one pass, and a lineage cut); each step is
     then one pass in which every partition contributes its partial
     objective, gradient and (p+1) x (p+1) Hessian: one small row per
     partition, summed on the driver. The solve happens on that small matrix. The objective is strictly
     convex, so the optimum is unique; a step that raises it is halved.
     """
-    from inkpulse.functions.ordering import require_checkpoint_dir
+    from inkpulse.session import materialize
 
-    require_checkpoint_dir(rows.sparkSession)
-    data = rows.checkpoint(eager=True)
+    data = materialize(rows, "click_design")
     q = p + 1
     penal = np.r_[np.ones(p), 0.0]
     schema = "f double, g array<double>, h array<double>"
