@@ -44,7 +44,10 @@ def read_articles(news: DataFrame) -> DataFrame:
 
     `min_by` over (split rank, row_seq) is a plain aggregate, so it combines
     map-side and a much-repeated id costs nothing extra. `dropDuplicates`
-    would keep an arbitrary row instead.
+    would keep an arbitrary row instead. The key is unique per line, so one
+    `min_by` per column picks the same line for every column; kept as
+    separate aggregates, a job that needs only some columns reads only those
+    from the scan.
     """
     fields = [c for c in NEWS_TEXT_COLUMNS if c != "news_id"]
     cleaned = news.select(
@@ -53,13 +56,10 @@ def read_articles(news: DataFrame) -> DataFrame:
         F.col("row_seq"),
         *[empty_if_null(c).alias(c) for c in fields],
     )
-    winner = cleaned.groupBy("news_id").agg(
-        F.min_by(
-            F.struct("split", "row_seq", *fields),
-            F.struct(split_rank(F.col("split")), F.col("row_seq")),
-        ).alias("w")
+    key = F.struct(split_rank(F.col("split")), F.col("row_seq"))
+    return cleaned.groupBy("news_id").agg(
+        *[F.min_by(c, key).alias(c) for c in ["split", *fields]]
     )
-    return winner.select("news_id", *[F.col(f"w.{c}").alias(c) for c in ["split", *fields]])
 
 
 def article_order(news: DataFrame) -> DataFrame:
