@@ -40,6 +40,15 @@ def user_hour_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id", "hour").agg(*_counts())
 
 
+def user_stats_from_hours(hour_counts: DataFrame) -> DataFrame:
+    """`user_stats` rolled up from `user_hour_counts`: counts add up over
+    hours, so a job that needs both scans and shuffles the events once."""
+    return hour_counts.groupBy("user_id").agg(
+        F.sum("impressions").cast("long").alias("impressions"),
+        F.sum("clicks").cast("long").alias("clicks"),
+    )
+
+
 def top_users(events: DataFrame, min_impressions: int = 5, limit: int = 20) -> DataFrame:
     """Readers with enough events by clicks, then ctr, descending; the first `limit`.
 

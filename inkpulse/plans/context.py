@@ -61,7 +61,7 @@ class Derived:
 
     @cached_property
     def user_stats(self) -> DataFrame:
-        return engagement.user_stats(self.train)
+        return engagement.user_stats_from_hours(self.user_hour_counts)
 
     @cached_property
     def user_hour_counts(self) -> DataFrame:
