@@ -203,7 +203,9 @@ def newton_logistic(rows: DataFrame, p: int, c: float = 1.0, max_iter: int = 100
     """
     from inkpulse.session import materialize
 
-    data = materialize(rows, "click_design")
+    # Every step is a full pass, so the rows are spread over all cores first.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    data = materialize(spread, "click_design")
     q = p + 1
     penal = np.r_[np.ones(p), 0.0]
     schema = "f double, g array<double>, h array<double>"

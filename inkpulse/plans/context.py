@@ -1,7 +1,7 @@
 """Derived tables of one data folder, built lazily and shared by the jobs.
 
-`Derived` only composes logical plans; nothing runs until a job's result is
-written or collected. Each property is built once per instance so a job that
+`Derived` composes logical plans; apart from the click design matrix (see
+`click_features`), nothing runs until a job's result is written or collected. Each property is built once per instance so a job that
 needs, say, reader profiles in two places plans them once.
 """
 
@@ -145,9 +145,19 @@ class Derived:
 
     @cached_property
     def click_features(self) -> DataFrame:
+        """The click design matrix of every logged event, both splits.
+
+        Model fits read its train rows several times and scoring reads its
+        dev rows, so it is written once below the checkpoint folder on first
+        use instead of being recomputed from the raw log each time.
+        """
         from inkpulse.operators.propensity import click_features
+        from inkpulse.session import materialize
 
-        return click_features(self.events, self.reader_features, self.article_features, self.desks)
+        return materialize(
+            click_features(self.events, self.reader_features, self.article_features, self.desks),
+            "click_features",
+        )
 
     def click_model(self, split: str = "train"):
         from inkpulse.operators.propensity import fit_click_logistic
