@@ -82,3 +82,30 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
         span *= 2
     rest = width - span
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
+
+
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, with A-Z in lower case, and the words of each text.
+
+    Words are what spaces and the control characters 9 to 13 leave.
+    """
+    text = np.frombuffer(b" " + b" ".join(texts).lower() + b" ", np.uint8)
+    blank = (text == 32) | (text - np.uint8(9) < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    begins, ends = edges[::2], edges[1::2]
+    starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
+    return range_hashes(prefix_hashes(text), begins, ends), np.diff(np.searchsorted(begins, starts))
+
+
+def shingle_hashes(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `width` words, and the text of each; a shorter text is one run."""
+    words, counts = word_hashes(texts)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    padded = np.append(words, np.zeros(width - 1, np.uint64))
+    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    left = np.repeat(counts, counts) - place
+    out = np.zeros(len(words), np.uint64)
+    for i in range(width):
+        out = (out + np.where(left > i, padded[i : len(words) + i], 0)) * _BASE + (left > i)
+    keep = (left >= width) | (place == 0)
+    return mix(out[keep]), owner[keep]
