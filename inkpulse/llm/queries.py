@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkpulse.llm import chunks, mixing, pieces, toxicity
+from inkpulse.llm import chunks, entropy, forest, jaccard, mixing, neighbours, pieces, suffixes, toxicity
 
 #: Documents whose checksum leaves this remainder are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
@@ -49,3 +49,30 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix of sources by target weights takes."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that stand earlier in the corpus."""
+    cut = suffixes.remove_repeats(table(spark, folder, "documents"), 100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document resembles those labelled as good than all documents."""
+    good = table(spark, folder, "labels").where(f"quality = 1 AND NOT ({HELD_OUT})")
+    return entropy.score_documents(table(spark, folder, "documents"), good)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by an overlap of 85 % of their four-word shingles."""
+    return jaccard.link_documents(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return forest.nearest_neighbours(table(spark, folder, "embeddings"), F.expr("vec_id % 100 = 0"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of each label, with the one of each group to keep."""
+    return neighbours.link_vectors(table(spark, folder, "embeddings"), 0.93)

@@ -97,12 +97,17 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(prefix_hashes(text), begins, ends), np.diff(np.searchsorted(begins, starts))
 
 
+def word_places(counts: np.ndarray) -> np.ndarray:
+    """The place of each word in its text, from the words of each text."""
+    return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def shingle_hashes(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of `width` words, and the text of each; a shorter text is one run."""
     words, counts = word_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), counts)
     padded = np.append(words, np.zeros(width - 1, np.uint64))
-    place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    place = word_places(counts)
     left = np.repeat(counts, counts) - place
     out = np.zeros(len(words), np.uint64)
     for i in range(width):
