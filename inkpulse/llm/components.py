@@ -25,7 +25,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges` (two columns of ids) can reach.
 
-    Returns node and component for every node with an edge to another one. Null ends and
+    Returns node and component for every node that can reach a smaller one. Null ends and
     loops are ignored, and direction and repeats don't matter. Edges are rewired towards the
     smallest node, all at once, until every component is a star; no node's edges are ever gathered.
     """

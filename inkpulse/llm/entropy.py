@@ -49,9 +49,10 @@ def count_events(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"bin": bins.astype(np.int32), "every": seen[0, bins], "target": seen[1, bins]})
 
     texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    found = texts.mapInArrow(count, "bin int, every long, target long").groupBy("bin").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toPandas()
+    found = texts.mapInArrow(count, "bin int, every long, target long").groupBy("bin").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toArrow()
     seen = np.zeros((2, WORDS + PAIRS))
-    seen[:, found["bin"]] = found[["every", "target"]].to_numpy().T
+    for row, name in enumerate(("every", "target")):
+        seen[row, found["bin"].to_numpy()] = found[name].to_numpy()
     return seen
 
 

@@ -43,9 +43,9 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"bin": bins.astype(np.int32), "n": seen[bins]})
 
     texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     seen = np.zeros(BINS)
-    seen[found["bin"]] = found["n"]
+    seen[found["bin"].to_numpy()] = found["n"].to_numpy()
     return np.clip(np.log2(np.maximum(seen, 1) / max(1.0, seen.mean())), 0, 31).astype(np.uint64)
 
 

@@ -116,13 +116,13 @@ def mix(
 def draw(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The texts of the mix: rows of `docs` as often as `mixed` takes them, cut where it cuts
     them, with their shard, and shuffled within it. The doc_id must be unique and not null."""
-    taken = mixed.select("doc_id", "size", F.explode("pieces").alias("piece"))
+    taken = mixed.select("doc_id", F.col("size").alias("mix_size"), F.explode("pieces").alias("mix_piece"))
     words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("piece.words").cast("int")), "")
-    text = F.when(F.col("piece.words") < F.col("size"), cut).otherwise(F.col("text"))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("mix_piece.words").cast("int")), "")
+    text = F.when(F.col("mix_piece.words") < F.col("mix_size"), cut).otherwise(F.col("text"))
     rows = docs.join(taken, "doc_id").withColumn("text", text)
     return (
-        rows.select(*docs.columns, F.col("piece.shard").alias("mix_shard"), F.col("piece.place").alias("mix_place"))
+        rows.select(*docs.columns, F.col("mix_piece.shard").alias("mix_shard"), F.col("mix_piece.place").alias("mix_place"))
         .repartition("mix_shard")
         .sortWithinPartitions("mix_shard", "mix_place")
         .drop("mix_place")

@@ -13,7 +13,7 @@ import re
 import struct
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -196,7 +196,7 @@ def decode(encoded: DataFrame, model: bytes, ids_column: str = "ids", text_colum
     """Adds the text that the library's `decode` makes of each row's ids (null or none: empty)."""
 
     @F.pandas_udf("string")
-    def text(ids: "pd.Series") -> "pd.Series":
+    def text(ids: pd.Series) -> pd.Series:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         return ids.map(lambda x: library.decode(x.tolist()) if x is not None and len(x) else "")
 
