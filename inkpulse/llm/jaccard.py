@@ -153,17 +153,20 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
     # Second round: groups that share a shingle of their prefixes, then their members.
     grouped = unique.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id"))
+    grouped = grouped.join(grouped.groupBy("group").agg(F.count("*").alias("members")), "group")
     tokens = (
-        grouped.select("group", "size", F.explode("prefix").alias("token"))
+        grouped.select("group", "members", "size", F.explode("prefix").alias("token"))
         .groupBy("token", "group")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("members").alias("members"))
     )
+    # The group with fewer members is expanded first, the other only as far as its members may link.
+    few = F.expr("x.members <= y.members")
     met = (
         tokens.alias("x")
         .join(tokens.alias("y"), F.expr(
             f"x.token = y.token AND x.group < y.group AND 100L * y.most >= {percent}L * x.least AND 100L * x.most >= {percent}L * y.least"
         ))
-        .select(F.col("x.group").alias("g"), F.col("y.group").alias("h"))
+        .select(F.when(few, F.col("x.group")).otherwise(F.col("y.group")).alias("g"), F.when(few, F.col("y.group")).otherwise(F.col("x.group")).alias("h"))
         .distinct()
     )
     members = grouped.select("group", "doc_id", "size", "bitmap")
