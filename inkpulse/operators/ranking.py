@@ -308,13 +308,17 @@ def slate_metrics(scored: DataFrame, slates: DataFrame) -> DataFrame:
 
 
 def ranking_report(policies: dict[str, DataFrame], slates: DataFrame, skipped: DataFrame):
-    """Mean slate metrics per policy, with evaluated and skipped slate counts."""
+    """Mean slate metrics per policy, with evaluated and skipped slate counts.
+
+    The query fails if there is no slate to evaluate.
+    """
+    none = F.raise_error(F.lit("no slate has both a click and a non-click")).cast("long")
     frames = []
     for name, scored in policies.items():
         m = slate_metrics(scored, slates)
         frames.append(
             m.agg(
-                F.count(F.lit(1)).alias("evaluated"),
+                F.when(F.count(F.lit(1)) > 0, F.count(F.lit(1))).otherwise(none).alias("evaluated"),
                 F.avg("auc").alias("auc"),
                 F.avg("mrr").alias("mrr"),
                 F.avg("ndcg_5").alias("ndcg_5"),
@@ -344,7 +348,7 @@ def global_auc(scored: DataFrame) -> DataFrame:
     return agg.select(
         F.when(
             (F.col("positives") > 0) & (F.col("negatives") > 0),
-            F.col("num") / (F.col("positives") * F.col("negatives")),
+            F.col("num") / (F.col("positives").cast("double") * F.col("negatives")),
         ).alias("auc"),
         F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from inkpulse.functions.columns import hour_parses, tokens
 from inkpulse.operators import fatigue, guardrails, logs, propensity
 from inkpulse.plans.context import Derived
-from inkpulse.session import checkpoint_dir
+from inkpulse.session import store_root
 from inkpulse.sources import store
 from inkpulse.sources.tables import read_table
 
@@ -26,7 +26,7 @@ RECOMMEND_SHORTLIST = 400
 
 def default_store(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "inkpulse-store", tag)
+    return os.path.join(store_root(spark), "inkpulse-store", tag)
 
 
 def _picks(d: Derived, n: int, readers: DataFrame | None, k: int = 5) -> DataFrame:

@@ -46,6 +46,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def store_root(spark: SparkSession) -> str:
+    """The folder whose tables and stream checkpoints later sessions find again: the one
+    that `spark.checkpoint.dir` names, below which each session has a folder of its own."""
+    return spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(checkpoint_dir(spark))
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Writes `df` once as Parquet below the shared checkpoint folder and
     reads it back: a lineage cut that costs one pass over the data (a
