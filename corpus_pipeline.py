@@ -10,12 +10,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from inkpulse.llm import jaccard, mixing, pieces, queries, suffixes
 from inkpulse.session import materialize
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(raw: pd.Series) -> pd.Series:
     return raw.map(lambda b: b.decode("utf-8", "ignore"))
 
