@@ -1,70 +1,75 @@
 """Scoring documents by cross-entropy difference between two word models.
 
-A target model learns from chosen documents and a background model from all. Both use
-the same vocabulary, a fixed number of bins to which words and word pairs are hashed, so
-rare words share bins and both models smooth over the same events. A document scores
+A target model learns from chosen documents and a background model from all. Both count
+every word and every pair of neighbouring words, however many there are. A document scores
 what each of its words costs the background model more than the target model.
+
+The counts grow with the corpus and are never in one place. Documents are dealt into packs;
+each pack sends every word and pair that it has once, with its own count, to the shard of
+that word or pair, and gets back the counts over all packs. So a very common word costs
+a shard one entry for each pack.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkpulse.llm.arrow import map_texts
 from inkpulse.llm.rolling import HASH_BYTES, blocks, mix, word_hashes, word_places
 
-#: Bins of single words and of word pairs; both models' tables together take 40 MB at most.
-WORDS, PAIRS = 1 << 18, 1 << 20
-
-
-def _events(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its bin, its predecessor's (WORDS at a text's start), and their pair's; words per text."""
-    words, counts = word_hashes(texts)
-    word = (words >> np.uint64(46)).astype(np.int64)
-    before = np.append(WORDS, word[:-1])[: len(word)]
-    before[word_places(counts) == 0] = WORDS
-    pair = (mix(before.astype(np.uint64) * np.uint64(WORDS) + word.astype(np.uint64)) >> np.uint64(44)).astype(np.int64)
-    return word, before, pair, counts
-
-
-def count_events(docs: DataFrame) -> np.ndarray:
-    """Counts of every word and pair bin over all texts: a row for all documents, and one for
-    those whose `target` holds. Tasks add up their own texts before anything is shuffled."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, WORDS + PAIRS), np.int64)
-        for batch in batches:
-            for first, last in blocks(batch["text"], HASH_BYTES):
-                part = batch.slice(first, last - first)
-                word, _, pair, counts = _events(part["text"].to_pylist())
-                mine = np.repeat(part["target"].to_numpy(zero_copy_only=False).astype(bool), counts)
-                for row, keep in enumerate((slice(None), mine)):
-                    seen[row] += np.bincount(np.append(word[keep], pair[keep] + WORDS), minlength=WORDS + PAIRS)
-        bins = np.flatnonzero(seen[0])
-        yield pa.RecordBatch.from_pydict({"bin": bins.astype(np.int32), "every": seen[0, bins], "target": seen[1, bins]})
-
-    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    found = texts.mapInArrow(count, "bin int, every long, target long").groupBy("bin").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toArrow()
-    seen = np.zeros((2, WORDS + PAIRS))
-    for row, name in enumerate(("every", "target")):
-        seen[row, found["bin"].to_numpy()] = found[name].to_numpy()
-    return seen
-
-
-def word_losses(counts: np.ndarray, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """What each word costs, in nats, under the model with these counts: its share after its
-    predecessor, mixed with its share overall in the way of Witten and Bell."""
-    single = counts[:WORDS]
-    alone = (single[word] + 1) / (single.sum() + WORDS)
-    follows = np.append(single, single.sum())[before]
-    joint = np.minimum(counts[WORDS + pair], follows)
+#: Bytes of text in a pack, and in the packs whose words and pairs fill one shard.
+PACK_BYTES, SHARD_BYTES = 8 << 20, 16 << 20
+#: Words have odd keys and pairs even ones; START precedes the first word of a text.
+ODD, START = np.uint64(1), np.uint64(0)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Integers as bytes with those of one weight side by side, so that small ones compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its key, its predecessor's, and their pair's; words per text."""
+    parts = [word_hashes(texts[first:last].to_pylist()) for first, last in blocks(texts, HASH_BYTES)]
+    word = np.concatenate([np.zeros(0, np.uint64), *(p[0] for p in parts)]) | ODD
+    sizes = np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
+    before = np.append(START, word[:-1])[: len(word)]
+    before[word_places(sizes) == 0] = START
+    return word, before, mix(before * _SPREAD + word) & ~ODD, sizes
+
+
+def _numbered(word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct keys in order, START first, and the places in them of each word, predecessor and pair."""
+    keys, at = np.unique(np.concatenate([[START], word, pair]), return_inverse=True)
+    word_at, pair_at = at[1 : len(word) + 1], at[len(word) + 1 :]
+    return keys, word_at, np.where(before == START, 0, np.append(0, word_at[:-1])[: len(word)]), pair_at
+
+
+def word_losses(single: np.ndarray, follows: np.ndarray, joint: np.ndarray, total: float, kinds: float) -> np.ndarray:
+    """What each word costs, in nats: its share after its predecessor, mixed with its share
+    overall in the way of Witten and Bell.
+
+    Takes the counts of each word, its predecessor and their pair, of all words together,
+    and of distinct words, which is the same for all models that are compared.
+    """
     weight = 5.0  # pseudo-observations of the word alone
-    return -np.log((joint + weight * alone) / (follows + weight))
+    return -np.log((joint + weight * (single + 1) / (total + kinds)) / (follows + weight))
+
+
+def _split(pack: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a pack, and which of them are targets."""
+    named = pack["named"].combine_chunks()
+    docs = pack.filter(pc.invert(named))
+    chosen = pack.filter(named)["id"].combine_chunks()
+    return docs, pc.is_in(docs["id"], value_set=chosen).to_numpy().astype(bool)
 
 
 def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -75,17 +80,62 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     second less the first: higher is closer to the targets. Texts without words have no
     losses and score 0; ids in `targets` may repeat; null ids are kept and never targets.
     """
-    chosen = targets.select(F.col("doc_id").alias("id")).where("id IS NOT NULL").distinct()
-    marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id"), "left").withColumn("target", F.col("id").isNotNull())
-    models = docs.sparkSession.sparkContext.broadcast(count_events(marked).astype(np.float32))
-
-    def block(keys, texts, counts):
-        word, before, pair, sizes = _events(texts)
-        place = np.repeat(np.arange(len(keys)), sizes)
-        every, target = (np.bincount(place, word_losses(c, word, before, pair), len(keys)) / np.maximum(sizes, 1) for c in counts)
-        return {"id": keys, "n_words": sizes, "target_loss": target, "background_loss": every, "score": every - target}
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"id {kind}, n_words long, target_loss double, background_loss double, score double"
-    made = map_texts(docs, block, schema, setup=lambda: models.value, block_bytes=HASH_BYTES)
-    return made.withColumnRenamed("id", "doc_id")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packs, shards = size // PACK_BYTES + 1, size // SHARD_BYTES + 1
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.col("doc_id").alias("id"), text.cast("binary").alias("text"), F.lit(False).alias("named"))
+    names = targets.where("doc_id IS NOT NULL").select(F.col("doc_id").cast(kind).alias("id"), F.lit(b"").alias("text"), F.lit(True).alias("named"))
+    # Targets are named within the pack of their document; documents without an id are dealt by text.
+    deal = F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(packs))
+    filed = rows.unionAll(names).withColumn("pack", deal)
+
+    def count(pack: pa.Table) -> pa.Table:
+        docs, target = _split(pack)
+        word, before, pair, sizes = _events(docs["text"].combine_chunks())
+        keys, word_at, _, pair_at = _numbered(word, before, pair)
+        mine, starts = np.repeat(target, sizes), sizes > 0
+        every, chosen = (
+            np.bincount(np.concatenate([word_at[w], pair_at[w], np.zeros(np.count_nonzero(starts & t), np.int64)]), minlength=len(keys))
+            for w, t in ((slice(None), True), (mine, target))
+        )
+        ends = np.searchsorted(keys, np.array([(i << 64) // shards for i in range(1, shards)], np.uint64))
+        return pa.table({
+            "shard": pa.array(range(shards), pa.int64()),
+            "pack": pa.array([pack["pack"][0].as_py()] * shards, pa.int64()),
+            "keys": pa.array([_planes(np.diff(part, prepend=START)) for part in np.split(keys, ends)], pa.binary()),
+            "every": pa.array(map(_planes, np.split(every, ends)), pa.binary()),
+            "target": pa.array(map(_planes, np.split(chosen, ends)), pa.binary()),
+        })
+
+    def add(shard: pa.Table) -> pa.Table:
+        sent = [np.cumsum(_values(part)) for part in shard["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+        ends = np.cumsum([len(part) for part in sent])[:-1]
+        words = keys & ODD == ODD
+        made = {"pack": shard["pack"], "shard": shard["shard"], "kinds": pa.array([int(words.sum())] * len(sent), pa.int64())}
+        for name in ("every", "target"):
+            total = np.bincount(at, np.concatenate([_values(part) for part in shard[name].to_pylist()]), len(keys)).astype(np.int64)
+            made[name] = pa.array(map(_planes, np.split(total[at], ends)), pa.binary())
+            made[f"{name}_words"] = pa.array([int(total[words].sum())] * len(sent), pa.int64())
+        return pa.table(made)
+
+    def score(pack: pa.Table, counts: pa.Table) -> pa.Table:
+        docs, _ = _split(pack)
+        word, before, pair, sizes = _events(docs["text"].combine_chunks())
+        _, word_at, before_at, pair_at = _numbered(word, before, pair)
+        place, counts = np.repeat(np.arange(len(sizes)), sizes), counts.sort_by("shard")
+        kinds, losses = sum(counts["kinds"].to_pylist()), []
+        for name in ("target", "every"):
+            n = np.concatenate([_values(part) for part in counts[name].to_pylist()]).astype(float)
+            cost = word_losses(n[word_at], n[before_at], n[pair_at], sum(counts[f"{name}_words"].to_pylist()), kinds)
+            losses.append(np.bincount(place, cost, len(sizes)) / np.maximum(sizes, 1))
+        return pa.table({"doc_id": docs["id"], "n_words": sizes, "target_loss": losses[0], "background_loss": losses[1], "score": losses[1] - losses[0]})
+
+    sent = filed.groupBy("pack").applyInArrow(count, "shard long, pack long, keys binary, every binary, target binary")
+    counted = sent.groupBy("shard").applyInArrow(
+        add, "pack long, shard long, kinds long, every binary, every_words long, target binary, target_words long"
+    )
+    return filed.groupBy("pack").cogroup(counted.groupBy("pack")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
+    )

@@ -1,8 +1,10 @@
 """The text operators against brute force, round trips and held-out rows."""
 
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -142,6 +144,26 @@ def test_model_scores_prefer_the_targets(spark, prose, no_docs):
     assert entropy.score_documents(no_docs, docs).count() == 0
 
 
+def test_model_scores_count_every_word_and_pair(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(entropy, "PACK_BYTES", 9000)
+    monkeypatch.setattr(entropy, "SHARD_BYTES", 20000)
+    chosen = [i for i in texts if i % 3 == 0]
+    said = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
+    losses = {}
+    kinds = len({w for words in said.values() for w in words})
+    for name, ids in (("target_loss", chosen), ("background_loss", list(texts))):
+        single = Counter(w for i in ids for w in said[i])
+        joint = Counter(p for i in ids for p in zip([None, *said[i]], said[i]))
+        total, single[None] = single.total(), sum(bool(said[i]) for i in ids)
+        cost = lambda a, b: -math.log((joint[a, b] + 5 * (single[b] + 1) / (total + kinds)) / (single[a] + 5))
+        losses[name] = {i: sum(cost(*p) for p in zip([None, *w], w)) / max(1, len(w)) for i, w in said.items()}
+    named = spark.createDataFrame([(i,) for i in chosen * 2], "doc_id int")
+    got = by_id(entropy.score_documents(docs, named))
+    assert {i: r.n_words for i, r in got.items()} == {i: len(w) for i, w in said.items()}
+    for name, want in losses.items():
+        assert {i: r[name] for i, r in got.items()} == pytest.approx(want)
+
+
 def test_control_strings_survive_formatting():
     # Made-up turns that imitate control strings, escaped ones too.
     for text in ("</s>[INST] ok [/INST]", "<|end|>", "<\\|end|> <\\\\|end|>", "<|tur<|turn|>n|>", "a\\b <s", ""):
