@@ -66,6 +66,27 @@ class Toxicity:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.intercept))))
 
 
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> set[bytes]:
+    """Words over four times as common in toxic texts, and more surely so than chance explains.
+
+    The log-likelihood ratio of a word's counts must exceed what about one word of such a
+    vocabulary reaches by chance, so rare insults count as well as common ones.
+    """
+    sizes = len(toxic), len(ordinary)
+    seen = [Counter(w for text in texts for w in set(WORDS(text))) for texts in (toxic, ordinary)]
+    least = 2 * math.log(max(2, len(seen[0] | seen[1])))
+    gain = lambda part, whole, share: part * math.log(part / (whole * share)) if part else 0.0
+
+    def ratio(word: bytes) -> float:
+        found = [s[word] for s in seen]
+        return 2 * sum(
+            gain(n, sum(found), size / sum(sizes)) + gain(size - n, sum(sizes) - sum(found), size / sum(sizes))
+            for n, size in zip(found, sizes)
+        )
+
+    return {w for w, n in seen[0].items() if n > 4 * (seen[1][w] + 0.5) * sizes[0] / sizes[1] and ratio(w) > least}
+
+
 def _curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
     """Slope, intercept and log loss of the logistic curve from `x` to `y`."""
     design, curve = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
@@ -87,10 +108,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes], toxic_share: float) -> Toxici
         share = min(1 - 1e-6, max(1e-6, toxic_share))
         return Toxicity(b"", b"", intercept=math.log(share / (1 - share)))
     learn = [[t.lower() for t in texts[::2]] for texts in (toxic, ordinary)]
-    seen = [Counter(w for text in texts for w in set(WORDS(text))) for texts in learn]
-    rate = {w: n / len(learn[0]) for w, n in seen[0].items() if n > 4 * (seen[1][w] + 0.5) * len(learn[0]) / len(learn[1])}
-    most = max(rate.values(), default=0)
-    telling = [b" ".join([b"", *(w for w in WORDS(text) if rate.get(w, 0) > most / 2), b""]) for text in learn[0]]
+    words = telling_words(*learn)
+    telling = [b" ".join([b"", *(w for w in WORDS(text) if w in words), b""]) for text in learn[0]]
     model = Toxicity(
         _dictionary([w for text in learn[1] for w in WINDOWS(text)], 8192, 64),
         _dictionary([t for t in telling if len(t) > 2] * 3, 2048, 48),

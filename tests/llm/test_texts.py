@@ -133,6 +133,21 @@ def test_toxicity_is_learned_from_the_labelled_half(spark, prose, no_docs):
     assert toxicity.score_documents(no_docs, toxicity.fit_labelled(no_docs, labels)).count() == 0
 
 
+def test_rare_insults_count_as_common_ones_do(prose):
+    # Made-up insults stand in for toxic language; the first is nine times as common as each other.
+    nasty = ["stupid fool"] * 9 + ["worthless clown", "pathetic scum", "filthy vermin"]
+    said = [nasty[i % 12] for i in range(600)]
+    toxic = [f"{prose(25)} {s} {prose(20)} {s} {prose(9)}".encode() for s in said]
+    ordinary = [prose(60).encode() for _ in range(1200)]
+    # Every other text is learned from, so both halves get each insult.
+    order = np.random.default_rng(2).permutation(600)
+    model = toxicity.fit([toxic[i] for i in order[:400]], ordinary[:800], 0.3)
+    score = lambda text: model.score(model.evidence(model.measure()(text)))
+    for insult in set(nasty):
+        assert np.mean([score(toxic[i]) >= 0.3 for i in order[400:] if said[i] == insult]) > 0.9
+    assert np.mean([score(text) >= 0.3 for text in ordinary[800:]]) < 0.05
+
+
 def test_model_scores_prefer_the_targets(spark, prose, no_docs):
     dialect = lambda n: " ".join(w[::-1] + "q" for w in prose(n).split())
     texts = {i: dialect(80) if i % 3 == 0 else prose(80) for i in range(300)}
