@@ -239,7 +239,10 @@ def newton_logistic(rows: DataFrame, p: int, c: float = 1.0, max_iter: int = 100
 
 def fit_click_gbdt(rows: DataFrame, desks: list[str], rounds: int = 200, seed: int = 42):
     """Boosted trees on the raw design columns (no scaling, no class weights)."""
+    from inkpulse.session import checkpoint_dir
+
     feats = feature_columns(desks)
+    checkpoint_dir(rows.sparkSession)  # long boosting runs cut their lineage there
     data = rows.select(
         F.col("clicked").cast("double").alias("label"),
         *[col.alias(f"x{i}") for i, (_, col) in enumerate(feats)],

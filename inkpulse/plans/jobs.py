@@ -301,7 +301,7 @@ def fit_click_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return Derived(spark, data_dir).click_model("train").coefficients
 
 
-def fit_click_gbdt(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def fit_click_gbdt(spark: SparkSession, data_dir: str, rounds: int = 200) -> DataFrame:
     """Boosted-tree click model; returns its feature importances."""
     d = Derived(spark, data_dir)
     rows = d.click_features.where(F.col("split") == "train")
@@ -531,7 +531,7 @@ def uplift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.uplift_report(_trial(Derived(spark, data_dir), True))
 
 
-def uplift_scores(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def uplift_scores(spark: SparkSession, data_dir: str, rounds: int = 150) -> DataFrame:
     """T-learner uplift per subject from boosted models fitted per experiment arm."""
     return experiments.uplift_scores(_trial(Derived(spark, data_dir)), rounds=rounds)
 
