@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkpulse.llm import chunks, entropy, forest, jaccard, mixing, neighbours, pieces, suffixes, toxicity
+from inkpulse.llm import alignment, chunks, entropy, forest, jaccard, mixing, neighbours, phrases, pieces, quality, suffixes, toxicity
 
 #: Documents whose checksum leaves this remainder are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
@@ -18,12 +18,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def piece_model() -> bytes:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def vocabulary(name: str) -> bytes:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def piece_model() -> bytes:
+    return vocabulary("piece_bpe_32k.model")
+
+
 def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
     """Every document's toxicity, learned from the labels that are not held out."""
     docs = table(spark, folder, "documents") if docs is None else docs
@@ -76,3 +80,18 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate vectors of each label, with the one of each group to keep."""
     return neighbours.link_vectors(table(spark, folder, "embeddings"), 0.93)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.score_links(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), piece_model())
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.find_phrases(table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether it reads as its language does."""
+    return quality.judge_documents(table(spark, folder, "documents"))

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 #: Arrays of 64-bit hashes over so many bytes stay in a core's cache.
 HASH_BYTES = 1 << 16
+#: Powers that a worker keeps between blocks.
+KEPT_POWERS = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -45,11 +47,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power(kind: str, base: np.uint64, n: int) -> np.ndarray:
-    if len(_powers[kind]) < n:
-        grown = np.full(max(n, 2 * len(_powers[kind])), base, np.uint64)
-        grown[0] = 1
-        _powers[kind] = np.cumprod(grown)
-    return _powers[kind][:n]
+    """The first n powers of `base`; those of a usual block are kept, a long text's are not."""
+    powers = _powers[kind]
+    if len(powers) < n:
+        powers = np.full(max(n, KEPT_POWERS), base, np.uint64)
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+        _powers[kind] = powers[:KEPT_POWERS].copy() if n > KEPT_POWERS else powers
+    return powers[:n]
 
 
 def prefix_hashes(values: np.ndarray) -> np.ndarray:
