@@ -2,10 +2,12 @@
 
 All shingles have one order, the rare ones first. Two sets that overlap enough must
 then share one of their first few shingles, their prefixes. Documents with the same
-set count once; those with the same prefix and size form a group, and so do documents
-already linked, so a join on the shingles of prefixes sees groups and not documents.
-Group pairs that meet are expanded to their members, a bound on the overlap from
-bitmaps removes nearly all that cannot link, and the rest are verified on their texts.
+set count once. Most links are found cheaply: each document is compared with the first
+one that has the same shingle at the head of its prefix, and linked documents form a
+component. Then documents with the same prefix and size form a group, and groups that
+share a shingle of their prefixes, at places that leave room for the overlap, are
+expanded to those members that aren't connected yet. A bound on the overlap from bitmaps
+removes nearly all that cannot link, and the rest are verified on their texts.
 """
 
 from __future__ import annotations
@@ -17,36 +19,71 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkpulse.llm.arrow import lists, map_texts
+from inkpulse.llm.arrow import lists, map_texts, slices, whole_groups
 from inkpulse.llm.components import connected_components
 from inkpulse.llm.rolling import HASH_BYTES, blocks, shingle_hashes
 from inkpulse.session import materialize
 
-#: Shingles are counted in so many bins, which bounds the table of frequencies.
-BINS = 1 << 20
+#: The most common shingles, up to so many, are ordered by their counts; the others come first.
+COMMON = 1 << 21
+LEAST_COMMON = 4
+#: Ranges of hashes in which shingles are counted, at least; each gets at most so many bytes of text.
+RANGES, RANGE_BYTES = 256, 1 << 26
+#: Shingles that a task collects before it passes them on.
+RUN = 1 << 20
 #: 64-bit words of the bitmap of a set.
 MAP_WORDS = 32
-#: Shingles at the head of a prefix by which a first round finds copies.
-HEADS = 3
+#: Rare and common shingles at the head of a prefix by which copies are found, and how often.
+HEADS, ROUNDS = 3, 2
+#: Parts in which the documents compared with one and the same are verified.
+SALTS = 64
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """How often shingles of each bin occur in all documents, as a power of two of the mean."""
+def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most common shingles of all texts, sorted, and the power of two of each count."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(RANGES - 1, size // RANGE_BYTES).bit_length()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(BINS, np.int64)
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run() -> pa.RecordBatch:
+            hashes = np.sort(np.concatenate(held))
+            part = (hashes >> np.uint64(64 - bits)).view(np.int64)
+            rows = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            return pa.RecordBatch.from_pydict({"part": part[rows], "hashes": slices(hashes, rows)})
+
+        held: list[np.ndarray] = []
         for batch in batches:
             for first, last in blocks(batch["text"], HASH_BYTES):
-                hashes, _ = shingle_hashes(batch["text"].slice(first, last - first).to_pylist(), width)
-                seen += np.bincount(hashes >> np.uint64(44), minlength=BINS)
-        bins = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"bin": bins.astype(np.int32), "n": seen[bins]})
+                held.append(shingle_hashes(batch["text"].slice(first, last - first).to_pylist(), width)[0])
+                if sum(map(len, held)) > RUN:
+                    yield run()
+                    held = []
+        if sum(map(len, held)):
+            yield run()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["part"]):
+            hashes = np.sort(np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint64))
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            n = np.diff(np.append(first, len(hashes)))
+            often = n >= LEAST_COMMON
+            yield pa.RecordBatch.from_pydict({"hash": hashes[first[often]].view(np.int64), "n": n[often]})
 
     texts = docs.where("text IS NOT NULL").select(F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(BINS)
-    seen[found["bin"].to_numpy()] = found["n"].to_numpy()
-    return np.clip(np.log2(np.maximum(seen, 1) / max(1.0, seen.mean())), 0, 31).astype(np.uint64)
+    parts = texts.mapInArrow(collect, "part long, hashes binary").repartition("part").sortWithinPartitions("part")
+    found = parts.mapInArrow(count, "hash long, n long").orderBy(F.desc("n"), "hash").limit(COMMON).toArrow()
+    hashes, n = found["hash"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], np.minimum(np.log2(np.maximum(n[order], 1)), 31).astype(np.uint8)
+
+
+def _rank(hashes: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The power of two of each shingle's count; 0 for rare ones."""
+    known, power = common
+    if not len(known):
+        return np.zeros(len(hashes), np.uint64)
+    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[place] == hashes, power[place], 0).astype(np.uint64)
 
 
 def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
@@ -57,12 +94,12 @@ def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of `docs`: doc_id, `size` of its set, a 128-bit digest of the set (`one`, `two`),
     its `prefix` in the common order, and a bitmap that holds the parity of its hashes."""
-    frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
 
-    def block(keys, texts, rank):
+    def block(keys, texts, common):
         hashes, owner = shingle_hashes(texts, width)
         # The frequency leads the order; five bits of the hash give way to it.
-        ordered = (rank[hashes >> np.uint64(44)] << np.uint64(59)) | (hashes >> np.uint64(5))
+        ordered = (_rank(hashes, common) << np.uint64(59)) | (hashes >> np.uint64(5))
         order = np.lexsort((ordered, owner))
         ordered, owner, hashes = ordered[order], owner[order], hashes[order]
         new = np.ones(len(owner), bool)
@@ -89,7 +126,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"id {kind}, size int, one long, two long, prefix array<long>, bitmap array<long>"
-    made = map_texts(docs, block, schema, setup=lambda: frequency.value, block_bytes=HASH_BYTES)
+    made = map_texts(docs, block, schema, setup=lambda: common.value, block_bytes=HASH_BYTES)
     return made.withColumnRenamed("id", "doc_id")
 
 
@@ -105,23 +142,31 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents that link, by the exact sets of their texts."""
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = materialize(texts.join(wanted, "doc_id"), "candidate-texts")
+    """The pairs (a, b) of documents that link, by the exact sets of their texts.
+
+    A text a is sent once to each part of the pairs that it is in, and its partners follow it."""
     kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    pairs = pairs.withColumn("salt", F.expr(f"pmod(xxhash64(b), {SALTS})"))
+    heads = pairs.select("a", "salt").distinct().join(texts, F.col("doc_id") == F.col("a"))
+    rows = heads.select("a", "salt", F.lit(None).cast(kind).alias("b"), "text").union(
+        pairs.join(texts, F.col("doc_id") == F.col("b")).select("a", "salt", "b", "text")
+    )
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = None
         for batch in batches:
             links = []
-            for x, y in zip(batch["x"], batch["y"]):
-                one, two = (np.unique(shingle_hashes([t.as_py()], width)[0]) for t in (x, y))
+            for b, text in zip(batch["b"].to_pylist(), batch["text"]):
+                two = np.unique(shingle_hashes([text.as_py()], width)[0])
+                if b is None:
+                    one = two
                 shared = len(np.intersect1d(one, two, assume_unique=True))
-                links.append(100 * shared >= percent * (len(one) + len(two) - shared))
+                links.append(b is not None and 100 * shared >= percent * (len(one) + len(two) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
-    joined = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
-    return joined.mapInArrow(check, f"a {kind}, b {kind}")
+    dealt = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.asc_nulls_first("b"))
+    return dealt.mapInArrow(check, f"a {kind}, b {kind}")
 
 
 def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -138,45 +183,49 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     unique = materialize(sets.join(alike.withColumnRenamed("first", "doc_id"), ["size", "one", "two", "doc_id"]).select("doc_id", "size", "prefix", "bitmap"), "unique-sets")
     slim = unique.select("doc_id", "size", "bitmap")
 
-    # First round: each set against the smallest one with the same prefix and size, or the same head.
-    keys = F.array(F.xxhash64("prefix", "size"), *(F.try_element_at("prefix", F.lit(i + 1)) for i in range(HEADS)))
-    keyed = unique.select("doc_id", F.posexplode(keys).alias("kind", "key")).where("key IS NOT NULL")
-    leads = keyed.groupBy("kind", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(leads, ["kind", "key"]).where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    def with_component(links: DataFrame | None) -> DataFrame:
+        if links is None:
+            return unique.withColumn("component", F.col("doc_id"))
+        return unique.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").drop("node").withColumn("component", F.coalesce("component", "doc_id"))
 
     def possible(pairs: DataFrame) -> DataFrame:
-        sided = pairs.join(slim.alias("s"), F.col("s.doc_id") == F.col("a")).join(slim.alias("t"), F.col("t.doc_id") == F.col("b"))
-        return materialize(sided.where(_may_link("s", "t", percent)).select("a", "b"), "pairs")
-
-    links = materialize(_verified(possible(pairs), docs, width, percent), "links")
-    linked = connected_components(links)
-
-    # Second round: groups that share a shingle of their prefixes, then their members.
-    grouped = unique.join(linked, F.col("doc_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "doc_id"))
-    grouped = grouped.join(grouped.groupBy("group").agg(F.count("*").alias("members")), "group")
-    tokens = (
-        grouped.select("group", "members", "size", F.explode("prefix").alias("token"))
-        .groupBy("token", "group")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"), F.max("members").alias("members"))
-    )
-    # The group with fewer members is expanded first, the other only as far as its members may link.
-    few = F.expr("x.members <= y.members")
+        return pairs.join(slim.alias("s"), F.col("s.doc_id") == F.col("a")).join(slim.alias("t"), F.col("t.doc_id") == F.col("b")).where(_may_link("s", "t", percent))
+
+    # Each document against one that leads a component with the same prefix or a shingle at its head.
+    links = None
+    for _ in range(ROUNDS):
+        heads = F.expr(
+            f"concat(array(xxhash64(prefix, size)), slice(prefix, 1, {HEADS}),"
+            f" slice(filter(prefix, x -> shiftrightunsigned(x, 59) > 0), 1, {HEADS}))"
+        )
+        keyed = with_component(links).select("doc_id", "component", F.explode(F.array_distinct(heads)).alias("key"))
+        leads = keyed.groupBy("key").agg(F.min(F.struct("component", "doc_id")).alias("lead"), F.max("component").alias("other"))
+        leads = leads.where("lead.component <> other").select("key", F.col("lead.component").alias("c"), F.col("lead.doc_id").alias("a"))
+        met = keyed.join(leads, "key").where("component <> c").select("a", F.col("doc_id").alias("b")).distinct()
+        chosen = possible(met).groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        found = materialize(_verified(materialize(chosen, "pairs"), docs, width, percent), "links")
+        links = found if links is None else links.union(found)
+
+    # Groups of the same prefix and size that share a shingle of their prefixes, then their members.
+    members = with_component(links).withColumn("key", F.xxhash64("prefix", "size"))
+    grouped = members.groupBy("key", "size", "component").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
+    grouped = materialize(grouped, "groups")
+    tokens = grouped.select("group", "component", "size", F.posexplode("prefix").alias("place", "token")).selectExpr("*", "size - place AS left")
+    room = f"(100L + {percent}) * least(x.left, y.left) >= {percent}L * (x.size + y.size)"
+    alike_size = f"100L * y.size >= {percent}L * x.size AND 100L * x.size >= {percent}L * y.size"
     met = (
         tokens.alias("x")
-        .join(tokens.alias("y"), F.expr(
-            f"x.token = y.token AND x.group < y.group AND 100L * y.most >= {percent}L * x.least AND 100L * x.most >= {percent}L * y.least"
-        ))
-        .select(F.when(few, F.col("x.group")).otherwise(F.col("y.group")).alias("g"), F.when(few, F.col("y.group")).otherwise(F.col("x.group")).alias("h"))
+        .join(tokens.alias("y"), F.expr(f"x.token = y.token AND x.group < y.group AND x.component <> y.component AND {alike_size} AND {room}"))
+        .select(F.col("x.group").alias("g"), F.col("y.group").alias("h"))
         .distinct()
     )
-    members = grouped.select("group", "doc_id", "size", "bitmap")
+    listed = members.join(grouped.select("key", "size", "component", "group"), ["key", "size", "component"]).select("group", "doc_id", "size", "bitmap")
     candidates = (
-        met.join(members.alias("s"), F.col("s.group") == F.col("g"))
-        .join(members.alias("t"), (F.col("t.group") == F.col("h")) & _may_link("s", "t", percent))
+        met.join(listed.alias("s"), F.col("s.group") == F.col("g"))
+        .join(listed.alias("t"), (F.col("t.group") == F.col("h")) & _may_link("s", "t", percent))
         .select(F.col("s.doc_id").alias("a"), F.col("t.doc_id").alias("b"))
     )
-    more = _verified(materialize(candidates, "pairs"), docs, width, percent)
-    joined = connected_components(links.union(more))
+    joined = connected_components(links.union(_verified(materialize(candidates, "pairs"), docs, width, percent)))
 
     firsts = alike.join(joined, F.col("first") == F.col("node"), "left").select("size", "one", "two", F.coalesce("component", "first").alias("component"))
     return sets.join(firsts, ["size", "one", "two"], "left").select(

@@ -21,6 +21,8 @@ from inkpulse.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: A source's running totals are kept in so many slices, each summed by its own task.
 SLICES = 1024
+#: Words that an output shard gets, unless there would be fewer than 64 shards.
+SHARD_WORDS = 1 << 24
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -49,7 +51,7 @@ def mix(
     weights: tuple[float, ...] = (3, 1, 2),
     total: float = 1.5,
     most: int = 2,
-    shards: int = 64,
+    shards: int | None = None,
     block_words: int = 4096,
     seed: int = 17,
     whole: bool = False,
@@ -60,7 +62,7 @@ def mix(
     times all words; none is taken more than `most` times over. Returns one row per
     row of `docs`: doc_id, source, size (words; null text: 0), source_size, target,
     taken, and `pieces`: for each repeat the shard, the place in it and the words
-    taken from the document's start. The document at the end of a source's line is
+    taken from the document's start. Unless given, the number of `shards` grows with the words. The document at the end of a source's line is
     cut there, or with `whole` taken if more than half of it is due. Repeated rows
     count as further documents. The table of sources and their shards is planned in
     the driver and must fit there; documents are never collected.
@@ -77,6 +79,7 @@ def mix(
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     found = {r.source: r.words for r in slices.groupBy("source").agg(F.sum("words").alias("words")).collect()}
     names = sorted(found, key=lambda s: (s is None, s or ""))
+    shards = shards or max(64, math.ceil(total * sum(found.values()) / SHARD_WORDS))
     due = targets([found[s] for s in names], [weights[i % len(weights)] for i in range(len(names))], total * sum(found.values()), most)
     words = [math.floor(t + 0.5) for t in due]
     quotas = np.array([-(-w // block_words) for w in words], np.int64)

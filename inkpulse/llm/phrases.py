@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkpulse.llm.arrow import slices, whole_groups
 from inkpulse.llm.rolling import HASH_BYTES, blocks, mix, prefix_hashes, range_hashes
 from inkpulse.session import materialize
 
@@ -87,12 +88,6 @@ def count_words(docs: DataFrame, seed: int = 0) -> DataFrame:
     return _texts(docs).mapInArrow(count, "lang string, word string, id long, n long").groupBy("lang", "word", "id").agg(F.sum("n").alias("n"))
 
 
-def _binary(values: np.ndarray, rows: np.ndarray) -> pa.Array:
-    """A column whose rows hold slices of `values`, from the index where each starts."""
-    offsets = np.append(rows, len(values)).astype(np.int64) * values.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Where rows of sorted columns differ from the row before."""
     new = np.ones(len(columns[0]), bool)
@@ -141,9 +136,9 @@ def _spill(ids: np.ndarray, follows: np.ndarray, bursting: Bursting) -> pa.Recor
     return pa.RecordBatch.from_pydict({
         "first": first[rows].view(np.int64),
         "part": part[rows],
-        "second": _binary(second, rows),
-        "third": _binary(third, rows),
-        "n": _binary(n.astype(np.uint32), rows),
+        "second": slices(second, rows),
+        "third": slices(third, rows),
+        "n": slices(n.astype(np.uint32), rows),
     })
 
 
@@ -186,18 +181,8 @@ def count_phrases(docs: DataFrame, least: int, bursting: Bursting, seed: int = 0
             yield _spill(*map(np.concatenate, zip(*held)), bursting)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch])
-            held = table if held is None else pa.concat_tables([held, table])
-            last = _changes(held["first"].to_numpy(), held["part"].to_numpy())[-1]
-            if last:  # the last container may go on in the next batch
-                yield _merged(held.slice(0, last), least, bursting)
-                held = held.slice(last)
-        if held is not None:
-            yield _merged(held, least, bursting)
+        for containers in whole_groups(batches, ["first", "part"]):
+            yield _merged(containers, least, bursting)
 
     spilled = _texts(docs).mapInArrow(spill, "first long, part long, second binary, third binary, n binary")
     dealt = spilled.repartition("first", "part").sortWithinPartitions("first", "part")

@@ -23,7 +23,9 @@ from inkpulse.llm.arrow import lists, map_texts
 
 SPACE = "▁"
 #: Distinct words that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
+#: Bytes of text encoded at once.
+BLOCK = 1 << 18
 
 
 def character_map(compiled: bytes) -> dict[str, str]:
@@ -187,7 +189,7 @@ def encode(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column
 
     ids = "array<int>"
     out = map_texts(
-        docs, block, f"id {kind}, ids {ids}, begins {ids}, ends {ids}", id_column, text_column, lambda: Encoder(model)
+        docs, block, f"id {kind}, ids {ids}, begins {ids}, ends {ids}", id_column, text_column, lambda: Encoder(model), BLOCK
     )
     return out.withColumnRenamed("id", id_column)
 

@@ -28,11 +28,15 @@ def piece_model() -> bytes:
     return vocabulary("piece_bpe_32k.model")
 
 
-def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
-    """Every document's toxicity, learned from the labels that are not held out."""
-    docs = table(spark, folder, "documents") if docs is None else docs
-    model = toxicity.fit_labelled(docs, table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
-    return toxicity.score_documents(docs, model).select(
+def toxicity_model(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Toxicity:
+    """What is toxic in some documents, learned from the labels that are not held out."""
+    return toxicity.fit_labelled(docs, table(spark, folder, "labels").where(f"NOT ({HELD_OUT})"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity."""
+    docs = table(spark, folder, "documents")
+    return toxicity.score_documents(docs, toxicity_model(spark, folder, docs)).select(
         "doc_id",
         F.expr(HELD_OUT).alias("held_out"),
         "score",

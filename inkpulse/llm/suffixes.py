@@ -210,7 +210,8 @@ def _shards(length: int):
                             held = 0
                     current, known = key, {}
                 if text in known:
-                    spans.append((doc, start, start + len(text)))
+                    if known[text][:2] != (doc, start):  # else the row itself is repeated
+                        spans.append((doc, start, start + len(text)))
                 else:
                     known[text] = (doc, start, text)
             if spans:
@@ -270,7 +271,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns one row per doc_id: n_bytes, n_removed, n_spans (unbroken removed runs) and `kept`,
     the remaining bytes. Strings are judged on the texts as given, and never cross documents.
-    Null texts are empty. The doc_id must be unique; rows without one are left out.
+    Null texts are empty. Rows that repeat a doc_id must be equal and are judged
+    as one document; rows without one are left out.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

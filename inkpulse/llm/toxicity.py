@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -162,3 +164,15 @@ def score_documents(docs: DataFrame, model: Toxicity) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_texts(docs, block, f"id {kind}, score double", setup=model.measure).withColumnRenamed("id", "doc_id")
+
+
+def drop_toxic(docs: DataFrame, model: Toxicity, limit: float) -> DataFrame:
+    """The rows of `docs`, all columns as they are, whose texts score below `limit`."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = model.measure()
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_binary())
+            yield batch.filter(pa.array([model.score(model.evidence(measure(t.as_py() or b""))) < limit for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
