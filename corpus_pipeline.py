@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from inkpulse.llm import jaccard, mixing, pieces, queries, suffixes
+from inkpulse.llm import jaccard, mixing, pieces, queries, suffixes, toxicity
 from inkpulse.session import materialize
 
 
@@ -23,32 +23,36 @@ def whole_characters(raw: pd.Series) -> pd.Series:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that aren't scored as toxic."""
-    toxic = queries.toxicity_scores(spark, sf_dir, docs).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, docs), queries.TOXIC_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group that shares at least 0.8 of its five-word shingles."""
-    first = jaccard.link_documents(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps the first document of each group that shares at least 0.8 of its five-word shingles,
+    and documents without an id."""
+    copies = jaccard.link_documents(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts strings of 100 bytes that stand earlier in the corpus, and drops documents left empty.
 
-    Where a cut divides a character its remaining bytes go too.
+    Where a cut divides a character its remaining bytes go too. Documents without an id stay whole.
     """
-    cut = suffixes.remove_repeats(docs, 100).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("kept"))
-    kept = docs.join(cut, "doc_id", "left").where("kept IS NULL OR kept <> ''")
-    return kept.withColumns({
-        "text": F.coalesce("kept", "text"),
-        "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept")),
-    }).select(docs.columns)
+    cut = suffixes.remove_repeats(docs, 100).where("n_removed > 0").dropDuplicates(["doc_id"])
+    cut = cut.select(F.struct("doc_id", whole_characters("kept").alias("text")).alias("cut"))
+    rows = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("cut.doc_id"), "left")
+    changed = {"text": F.coalesce("cut.text", "row.text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.length("cut.text"))
+    kept = rows.where("cut IS NULL OR cut.text <> ''")
+    return kept.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents as often as the target weights of their sources ask for."""
-    return mixing.draw(docs, mixing.mix(docs, whole=True)).select(docs.columns)
+    """Takes documents as often as the target weights of their sources ask for, and those
+    without an id once."""
+    known = docs.where("doc_id IS NOT NULL")
+    return mixing.draw(known, mixing.mix(known, whole=True)).select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
