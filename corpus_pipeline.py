@@ -38,14 +38,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Where a cut divides a character its remaining bytes go too. Documents without an id stay whole.
     """
-    cut = suffixes.remove_repeats(docs, 100).where("n_removed > 0").dropDuplicates(["doc_id"])
-    cut = cut.select(F.struct("doc_id", whole_characters("kept").alias("text")).alias("cut"))
-    rows = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("cut.doc_id"), "left")
-    changed = {"text": F.coalesce("cut.text", "row.text")}
+    cut = suffixes.remove_repeats(docs, 100).select(
+        F.struct("doc_id", "n_removed", whole_characters("kept").alias("text")).alias("cut")
+    )
+    rest = docs.where("doc_id IS NOT NULL").withColumn("text", F.when(F.col("text").isNotNull(), F.lit("")))
+    rows = rest.dropDuplicates(["doc_id"]).select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("cut.doc_id"))
+    changed = {"text": F.when(F.col("row.text").isNotNull(), F.col("cut.text"))}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("cut").isNull(), F.col("row.n_chars")).otherwise(F.length("cut.text"))
-    kept = rows.where("cut IS NULL OR cut.text <> ''")
-    return kept.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+        changed["n_chars"] = F.when(F.col("cut.n_removed") == 0, F.col("row.n_chars")).otherwise(F.length("cut.text"))
+    kept = rows.where("cut.n_removed = 0 OR cut.text <> ''")
+    return kept.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns)).union(docs.where("doc_id IS NULL"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
