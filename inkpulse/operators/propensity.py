@@ -18,8 +18,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -241,17 +242,30 @@ def fit_click_gbdt(rows: DataFrame, desks: list[str], rounds: int = 200, seed: i
     """Boosted trees on the raw design columns (no scaling, no class weights)."""
     from inkpulse.session import checkpoint_dir
 
-    feats = feature_columns(desks)
     checkpoint_dir(rows.sparkSession)  # long boosting runs cut their lineage there
-    data = rows.select(
-        F.col("clicked").cast("double").alias("label"),
-        *[col.alias(f"x{i}") for i, (_, col) in enumerate(feats)],
-    )
-    assembled = VectorAssembler(
-        inputCols=[f"x{i}" for i in range(len(feats))], outputCol="features"
-    ).transform(data)
+    classes = rows.agg(F.min("clicked"), F.max("clicked")).first()
+    if classes[0] == classes[1]:
+        raise SingleClassError("click model needs both clicked and unclicked events")
     gbt = GBTClassifier(maxIter=rounds, stepSize=0.1, seed=seed, maxDepth=3)
-    return gbt.fit(assembled), [name for name, _ in feats]
+    model = gbt.fit(_assembled(rows, desks).select("features", F.col("clicked").cast("double").alias("label")))
+    return model, [name for name, _ in feature_columns(desks)]
+
+
+def _assembled(rows: DataFrame, desks: list[str]) -> DataFrame:
+    """Rows with their design columns as one vector, `features`."""
+    names = [f"x{i}" for i in range(len(feature_columns(desks)))]
+    wide = rows.select("*", *[col.alias(n) for n, (_, col) in zip(names, feature_columns(desks))])
+    return VectorAssembler(inputCols=names, outputCol="features").transform(wide).drop(*names)
+
+
+def save_gbdt(model: GBTClassificationModel, path: str) -> None:
+    model.write().overwrite().save(path)
+
+
+def score_gbdt(rows: DataFrame, desks: list[str], path: str) -> DataFrame:
+    """Adds the click probability (`propensity`) that a saved boosted-tree model gives each row."""
+    scored = GBTClassificationModel.load(path).transform(_assembled(rows, desks))
+    return scored.withColumn("propensity", vector_to_array("probability")[1]).select(*rows.columns, "propensity")
 
 
 def score(rows: DataFrame, model: ClickModel) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from inkpulse.operators import fatigue, guardrails, logs, propensity
 from inkpulse.plans.context import Derived
 from inkpulse.session import store_root
 from inkpulse.sources import store
-from inkpulse.sources.tables import read_table
+from inkpulse.sources.files import require_files
+from inkpulse.sources.tables import read_behaviors_tsv, read_news_tsv, read_table
 
 SHORTLIST = 200
 RECOMMEND_SHORTLIST = 400
@@ -220,12 +222,80 @@ def ingest_impression_logs(
     mode: str = "replace",
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Read and check the raw logs, store events by split, return the stored table."""
+    """Read and check the raw logs, store events by split, return the stored table.
+
+    The rows written and stored per split are kept beside it; `ingest_counts` reads them.
+    """
     read_table(spark, data_dir, "news")
     behaviors = read_table(spark, data_dir, "behaviors")
-    events = logs.impression_events(behaviors)
+    if splits is None:
+        splits = [r.split for r in behaviors.select("split").distinct().collect()]
     root = store_dir or default_store(spark, data_dir)
     path = os.path.join(root, "events")
-    store.write_events(events, path, splits, mode)
+    counts = store.write_events(logs.impression_events(behaviors), path, splits, mode)
+    counts.write.mode("overwrite").parquet(os.path.join(root, "event_counts"))
     return store.read_events(spark, path).select(*logs.EVENT_COLUMNS)
 
+
+def ingest_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rows that the last ingest wrote per split, and that the store then held."""
+    return spark.read.parquet(os.path.join(store_dir or default_store(spark, data_dir), "event_counts"))
+
+
+def write_events(
+    spark: SparkSession, data_dir: str, split: str = "dev", mode: str = "replace", store_dir: str | None = None
+) -> DataFrame:
+    """Store one split of the event table; returns the rows written and then stored."""
+    events = logs.impression_events(read_table(spark, data_dir, "behaviors"))
+    root = store_dir or default_store(spark, data_dir)
+    return store.write_events(events, os.path.join(root, "split_events"), [split], mode)
+
+
+def ingest_raw_files(spark: SparkSession, folders: dict[str, str], store_dir: str) -> DataFrame:
+    """Load tab-separated logs into one event table with article titles and desks.
+
+    `folders` names the folder of each split, which holds `news.tsv` and `behaviors.tsv`
+    (files, or folders of part files). Nothing is stored unless all of them exist. The
+    table is stored by split; a split loaded again replaces its earlier rows.
+    """
+    files = {s: (os.path.join(f, "news.tsv"), os.path.join(f, "behaviors.tsv")) for s, f in folders.items()}
+    require_files(spark, [path for pair in files.values() for path in pair])
+    news = [read_news_tsv(spark, catalogue, split) for split, (catalogue, _) in files.items()]
+    articles = logs.read_articles(reduce(DataFrame.union, news)).select("news_id", "title", "category")
+    log = reduce(DataFrame.union, [read_behaviors_tsv(spark, lines, split) for split, (_, lines) in files.items()])
+    events = logs.impression_events(log).drop("row_seq").join(articles, "news_id", "left")
+    path = os.path.join(store_dir, "raw_events")
+    store.write_events(events, path, list(folders))
+    stored = store.read_events(spark, path).where(F.col("split").isin(list(folders)))
+    return stored.select("split", "impression_id", "pos", "user_id", "news_id", "clicked", "hour", "title", "category")
+
+
+def campaign_emails(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The last campaign run as emails, one per reader and send hour, stored by hour.
+
+    Planned articles that can't be shown, for want of a catalogue entry, title or link,
+    are stored in `quarantined_picks` with the reason.
+    """
+    root = store_dir or default_store(spark, data_dir)
+    picks = read_campaign(spark, data_dir, store_dir=store_dir)
+    articles = logs.read_articles(read_table(spark, data_dir, "news")).select("news_id", "title", "url")
+    rows = picks.join(articles.withColumn("listed", F.lit(True)), "news_id", "left").withColumn(
+        "reason",
+        F.when(F.col("listed").isNull(), "not in the catalogue")
+        .when(~F.col("title").rlike(r"\S"), "no title")
+        .when(~F.col("url").rlike(r"\S"), "no link"),
+    )
+    rows.where("reason IS NOT NULL").select("run_id", "user_id", "send_hour", "rank", "news_id", "reason").write.mode(
+        "overwrite"
+    ).parquet(os.path.join(root, "quarantined_picks"))
+    once = rows.where("reason IS NULL").groupBy("run_id", "user_id", "send_hour", "news_id", "title", "url").agg(F.min("rank").alias("rank"))
+    items = F.array_sort(F.collect_list(F.struct("rank", "news_id", "title", "url")))
+    emails = once.groupBy("run_id", "user_id", "send_hour").agg(items.alias("items"))
+    path = os.path.join(root, "emails")
+    emails.select(
+        "run_id", "user_id", "send_hour", F.col("items.news_id").alias("news_ids"),
+        F.col("items.title").alias("titles"), F.col("items.url").alias("urls"),
+    ).write.mode("overwrite").partitionBy("send_hour").parquet(path)
+    schema = "run_id string, user_id string, news_ids array<string>, titles array<string>, urls array<string>, send_hour int"
+    return spark.read.schema(schema).parquet(path).select("run_id", "user_id", "send_hour", "news_ids", "titles", "urls")
+

@@ -118,12 +118,16 @@ class Derived:
 
     def top_n(self, n: int, readers: DataFrame | None = None, exclude_history: bool = True):
         """Top n unread pool articles per reader (crowd profile for cold readers)."""
-        from inkpulse.operators.ranking import recommend_top_n
-
         who = self.resolved if readers is None else readers
         vecs = who.select("user_id", F.col("vec_or_global").alias("vec"))
         exclude = self.history.select("user_id", "news_id") if exclude_history else None
-        return recommend_top_n(vecs, self.pool, n, exclude)
+        return self.top_for(vecs, n, exclude)
+
+    def top_for(self, vectors: DataFrame, n: int, exclude: DataFrame | None) -> DataFrame:
+        """Top n pool articles per (user_id, vec), without the pairs of `exclude`."""
+        from inkpulse.operators.ranking import recommend_top_n
+
+        return recommend_top_n(vectors, self.pool, n, exclude)
 
     @cached_property
     def desks(self) -> list[str]:

@@ -96,21 +96,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(path), name)
 
 
+def _read_tsv(spark: SparkSession, path: str, split: str, columns: list[str]) -> DataFrame:
+    """Lines without a header cut at tabs alone: quotes, backslashes and outer spaces are
+    text, and fields missing at a line's end are empty."""
+    fields = F.split("value", "\t", -1)
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return _tag_lines(raw, split, columns, [F.get(fields, F.lit(i)) for i in range(len(columns))])
+
+
 def read_news_tsv(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Headerless 8-column catalogue TSV; quotes are literal, nulls become ""."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in NEWS_TEXT_COLUMNS])
-    raw = spark.read.schema(schema).csv(path, sep="\t", quote="", escape="", header=False)
-    return _tag_lines(raw, split, NEWS_TEXT_COLUMNS)
+    """A catalogue file of 8 columns."""
+    return _read_tsv(spark, path, split, NEWS_TEXT_COLUMNS)
 
 
 def read_behaviors_tsv(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Headerless 5-column impression-log TSV with the same options."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in BEHAVIOR_TEXT_COLUMNS])
-    raw = spark.read.schema(schema).csv(path, sep="\t", quote="", escape="", header=False)
-    return _tag_lines(raw, split, BEHAVIOR_TEXT_COLUMNS)
+    """An impression log of 5 columns."""
+    return _read_tsv(spark, path, split, BEHAVIOR_TEXT_COLUMNS)
 
 
-def _tag_lines(raw: DataFrame, split: str, columns: list[str]) -> DataFrame:
+def _tag_lines(raw: DataFrame, split: str, columns: list[str], values: list) -> DataFrame:
     """Add `split` and a source-order `row_seq` (0, 1, ...) over file and position.
 
     The order key is (file, block start, position in the task's stream), taken
@@ -119,7 +123,7 @@ def _tag_lines(raw: DataFrame, split: str, columns: list[str]) -> DataFrame:
     from inkpulse.functions.ordering import positions
 
     meta = raw.select(
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
+        *[F.coalesce(v, F.lit("")).alias(c) for c, v in zip(columns, values)],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
