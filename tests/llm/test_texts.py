@@ -159,24 +159,39 @@ def test_model_scores_prefer_the_targets(spark, prose, no_docs):
     assert entropy.score_documents(no_docs, docs).count() == 0
 
 
-def test_model_scores_count_every_word_and_pair(spark, docs, texts, monkeypatch):
+def test_model_scores_leave_out_the_document_itself(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(entropy, "PACK_BYTES", 9000)
-    monkeypatch.setattr(entropy, "SHARD_BYTES", 20000)
-    chosen = [i for i in texts if i % 3 == 0]
+    chosen = {i for i in texts if i % 3 == 0}
     said = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
-    losses = {}
-    kinds = len({w for words in said.values() for w in words})
-    for name, ids in (("target_loss", chosen), ("background_loss", list(texts))):
-        single = Counter(w for i in ids for w in said[i])
-        joint = Counter(p for i in ids for p in zip([None, *said[i]], said[i]))
-        total, single[None] = single.total(), sum(bool(said[i]) for i in ids)
-        cost = lambda a, b: -math.log((joint[a, b] + 5 * (single[b] + 1) / (total + kinds)) / (single[a] + 5))
-        losses[name] = {i: sum(cost(*p) for p in zip([None, *w], w)) / max(1, len(w)) for i, w in said.items()}
-    named = spark.createDataFrame([(i,) for i in chosen * 2], "doc_id int")
+    pairs = {i: list(zip([None, *words], words)) for i, words in said.items()}
+
+    def losses(i):
+        """The losses of a document under counts of all the others."""
+        models = []
+        for ids in (chosen - {i}, texts.keys() - {i}):
+            single = Counter(w for j in ids for w in said[j])
+            size, single[None] = single.total(), sum(bool(said[j]) for j in ids)
+            models.append((single, Counter(p for j in ids for p in pairs[j]), size))
+        size = models[0][2]
+        for single, joint, words in models:
+            scale = size / words
+            share = lambda b: (single[b] * scale + 1) / (2 * size + 1)
+            costs = [-math.log((joint[a, b] * scale + 5 * share(b)) / (single[a] * scale + 5)) for a, b in pairs[i]]
+            yield sum(costs) / max(1, len(costs))
+
+    named = spark.createDataFrame([(i,) for i in chosen] * 2, "doc_id int")
     got = by_id(entropy.score_documents(docs, named))
     assert {i: r.n_words for i, r in got.items()} == {i: len(w) for i, w in said.items()}
-    for name, want in losses.items():
-        assert {i: r[name] for i, r in got.items()} == pytest.approx(want)
+    for i in [*texts][::7]:
+        assert (got[i].target_loss, got[i].background_loss) == pytest.approx(tuple(losses(i)))
+
+
+def test_chosen_documents_score_as_equally_good_ones_do(spark, prose):
+    dialect = lambda n: " ".join(w[::-1] + "q" for w in prose(n).split())
+    docs = spark.createDataFrame([(i, dialect(60) if i % 2 else prose(60)) for i in range(400)], "doc_id long, text string")
+    got = by_id(entropy.score_documents(docs, docs.where("doc_id % 4 = 1").select("doc_id")))
+    learned, held_out, other = (np.mean([got[i].score for i in range(400) if i % 4 in rest]) for rest in ([1], [3], [0, 2]))
+    assert abs(learned - held_out) < 0.05 * (held_out - other)
 
 
 def test_control_strings_survive_formatting():
