@@ -71,10 +71,11 @@ def word_losses(single: np.ndarray, follows: np.ndarray, joint: np.ndarray, size
     """What each word costs, in nats: its share after its predecessor, mixed with its share overall.
 
     Takes the counts of each word, its predecessor and their pair, and of all words together.
-    Every word counts once more than it was seen; `size` words have at most `size` kinds.
+    Every word has a small count more than it was seen; `size` words have at most `size` kinds.
     """
-    weight = 5.0  # pseudo-observations of the word alone
-    return -np.log((joint + weight * (single + 1) / (2 * size + 1)) / (follows + weight))
+    weight = 500.0  # pseudo-observations of the word alone; pairs are rarer in the smaller model
+    unseen = 0.01
+    return -np.log((joint + weight * (single + unseen) / (size * (1 + unseen) + unseen)) / (follows + weight))
 
 
 def _split(pack: pa.Table) -> tuple[pa.Table, np.ndarray]:

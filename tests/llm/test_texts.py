@@ -175,8 +175,8 @@ def test_model_scores_leave_out_the_document_itself(spark, docs, texts, monkeypa
         size = models[0][2]
         for single, joint, words in models:
             scale = size / words
-            share = lambda b: (single[b] * scale + 1) / (2 * size + 1)
-            costs = [-math.log((joint[a, b] * scale + 5 * share(b)) / (single[a] * scale + 5)) for a, b in pairs[i]]
+            share = lambda b: (single[b] * scale + 0.01) / (1.01 * size + 0.01)
+            costs = [-math.log((joint[a, b] * scale + 500 * share(b)) / (single[a] * scale + 500)) for a, b in pairs[i]]
             yield sum(costs) / max(1, len(costs))
 
     named = spark.createDataFrame([(i,) for i in chosen] * 2, "doc_id int")
