@@ -10,8 +10,10 @@ counts are scaled to the number of words that the target model has seen, so that
 equally sure of what they know.
 
 The counts grow with the corpus and are never in one place. Documents are dealt into packs;
-each pack sends every word and pair that it has as one row with its own count, Spark adds
-them up by word and pair, and only sums over several packs return.
+each pack sends every word and pair that it has once, with its own count, to the shard of
+that word or pair, and gets back the counts over all packs. What is sent grows with the
+corpus: a pack has a message for a shard only if it has something for it, so never more
+messages than distinct words and pairs. A very common word costs its shard one entry a pack.
 """
 
 from __future__ import annotations
@@ -19,19 +21,28 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkpulse.llm.rolling import HASH_BYTES, blocks, mix, word_hashes, word_places
 
-#: Bytes of text in a pack.
-PACK_BYTES = 8 << 20
+#: Bytes of text in a pack, and in the packs whose words and pairs fill one shard.
+PACK_BYTES, SHARD_BYTES = 8 << 20, 16 << 20
 #: Words have odd keys and pairs even ones. START precedes the first word of a text, and
 #: ALL counts the words of all texts.
 ODD, START, ALL = np.uint64(1), np.uint64(0), np.uint64(2)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Integers as bytes with those of one weight side by side, so that small ones compress well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each word its key, its predecessor's, and their pair's; words per text."""
     parts = [word_hashes(texts[first:last].to_pylist()) for first, last in blocks(texts, HASH_BYTES)]
@@ -97,7 +108,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
     which the others are known.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    packs = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PACK_BYTES + 1
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packs, shards = size // PACK_BYTES + 1, size // SHARD_BYTES + 1
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").alias("id"), text.cast("binary").alias("text"), F.lit(False).alias("named"))
     names = targets.where("doc_id IS NOT NULL").select(F.col("doc_id").cast(kind).alias("id"), F.lit(b"").alias("text"), F.lit(True).alias("named"))
@@ -107,14 +119,32 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
     def count(pack: pa.Table) -> pa.Table:
         keys, every, chosen, *_ = _counts(*_split(pack))
-        number = pa.array([pack["pack"][0].as_py()] * len(keys), pa.int64())
-        return pa.table({"pack": number, "key": keys.view(np.int64), "every": every, "target": chosen})
+        # Shards are equal ranges of keys; the float only decides where a range ends.
+        shard = np.minimum(keys / 2.0**64 * shards, shards - 1).astype(np.int64)
+        begins = np.flatnonzero(np.diff(shard, prepend=-1))
+        cut = lambda values: np.split(values, begins[1:])
+        return pa.table({
+            "shard": shard[begins],
+            "pack": pa.array([pack["pack"][0].as_py()] * len(begins), pa.int64()),
+            "keys": pa.array([_planes(np.diff(part, prepend=START)) for part in cut(keys)], pa.binary()),
+            "every": pa.array(map(_planes, cut(every)), pa.binary()),
+            "target": pa.array(map(_planes, cut(chosen)), pa.binary()),
+        })
+
+    def add(shard: pa.Table) -> pa.Table:
+        sent = [np.cumsum(_values(part)) for part in shard["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(sent), return_inverse=True)
+        ends, made = np.cumsum([len(part) for part in sent])[:-1], {"pack": shard["pack"], "shard": shard["shard"]}
+        for name in ("every", "target"):
+            total = np.bincount(at, np.concatenate([_values(part) for part in shard[name].to_pylist()]), len(keys))
+            made[name] = pa.array(map(_planes, np.split(total[at], ends)), pa.binary())
+        return pa.table(made)
 
     def score(pack: pa.Table, sums: pa.Table) -> pa.Table:
         docs, target = _split(pack)
-        keys, every, chosen, word_at, before_at, pair_at, sizes = _counts(docs, target)
-        shared = np.searchsorted(keys, sums["key"].to_numpy().view(np.uint64))
-        every[shared], chosen[shared] = sums["every"].to_numpy(), sums["target"].to_numpy()
+        keys, _, _, word_at, before_at, pair_at, sizes = _counts(docs, target)
+        sums = sums.sort_by("shard")
+        every, chosen = (np.concatenate([_values(part) for part in sums[n].to_pylist()]).astype(np.int64) for n in ("every", "target"))
         place = np.repeat(np.arange(len(sizes)), sizes)
         own_word, own_pair = _own(place, word_at), _own(place, pair_at)
         own_before = np.where(word_places(sizes) == 0, 1, np.append(1, own_word[:-1])[: len(place)])
@@ -126,9 +156,8 @@ def score_documents(docs: DataFrame, targets: DataFrame) -> DataFrame:
             losses.append(np.bincount(place, word_losses(*left, known[place]), len(sizes)) / np.maximum(sizes, 1))
         return pa.table({"doc_id": docs["id"], "n_words": sizes, "target_loss": losses[0], "background_loss": losses[1], "score": losses[1] - losses[0]})
 
-    same = Window.partitionBy("key")
-    sent = filed.groupBy("pack").applyInArrow(count, "pack long, key long, every long, target long")
-    sums = sent.select("pack", "key", *(F.sum(n).over(same).alias(n) for n in ("every", "target")), F.count("*").over(same).alias("packs"))
-    return filed.groupBy("pack").cogroup(sums.where("packs > 1").drop("packs").groupBy("pack")).applyInArrow(
+    sent = filed.groupBy("pack").applyInArrow(count, "shard long, pack long, keys binary, every binary, target binary")
+    sums = sent.groupBy("shard").applyInArrow(add, "pack long, shard long, every binary, target binary")
+    return filed.groupBy("pack").cogroup(sums.groupBy("pack")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
     )

@@ -81,6 +81,24 @@ def test_chunks_find_shared_passages_and_leave_the_rest(docs, no_docs):
     assert chunks.repeated_passages(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("common", [100_000, 2000, 1])
+def test_chunks_are_removed_wherever_they_stand_again(docs, monkeypatch, common):
+    monkeypatch.setattr(chunks, "COMMON", common)
+    found = sorted(chunks.chunk_digests(docs).collect(), key=lambda c: (c.doc_id, c.begin))
+    seen, want = set(), {}
+    for c in found:
+        if (c.high, c.low) in seen:
+            runs = want.setdefault(c.doc_id, [])
+            if runs and runs[-1][1] == c.begin:
+                runs[-1] = (runs[-1][0], c.end)
+            else:
+                runs.append((c.begin, c.end))
+        seen.add((c.high, c.low))
+    want = {i: [r for r in runs if r[1] - r[0] >= 64] for i, runs in want.items()}
+    got = by_id(chunks.repeated_passages(docs))
+    assert {i: [tuple(s) for s in r.spans] for i, r in got.items()} == {i: want.get(i, []) for i in got}
+
+
 def test_documents_link_as_their_sets_overlap(docs, texts, no_docs):
     sets, least = {}, {i: i for i in texts}
     for i, text in texts.items():
@@ -161,6 +179,7 @@ def test_model_scores_prefer_the_targets(spark, prose, no_docs):
 
 def test_model_scores_leave_out_the_document_itself(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(entropy, "PACK_BYTES", 9000)
+    monkeypatch.setattr(entropy, "SHARD_BYTES", 20000)
     chosen = {i for i in texts if i % 3 == 0}
     said = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
     pairs = {i: list(zip([None, *words], words)) for i, words in said.items()}
