@@ -20,6 +20,8 @@ from inkpulse.llm.rolling import flatten
 GEAR = np.random.default_rng(64).integers(0, 1 << 16, 256, np.uint16)
 #: The gear hash shifts its 16 bits by one for every byte and so sees the last 16.
 WINDOW = 16
+#: At most so many of the most repeated chunks are sent to every task.
+COMMON = 100_000
 
 
 def cuts(text: np.ndarray, starts: np.ndarray, average: int, longest: int) -> np.ndarray:
@@ -92,14 +94,21 @@ def repeated_passages(docs: DataFrame, shortest: int = 64, average: int = 32) ->
     n_bytes; rows without a doc_id are left out.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    # Only the last chunk of a text is under WINDOW bytes, so at most COMMON chunks stand in more places than this.
+    many = ((size or 0) // WINDOW + rows) // COMMON + 1
     chunks = chunk_digests(docs, average)
     known = (
         chunks.groupBy("high", "low")
         .agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
         .where("n > 1")
-        .drop("n")
     )
-    repeats = chunks.join(known, ["high", "low"]).where("again OR doc_id > owner").select("doc_id", "begin", "end").distinct()
+    # Common chunks find their owner without a shuffle; a salt of their own then spreads them over all tasks.
+    common = known.where(F.col("n") > many).select("high", "low", F.col("owner").alias("first"))
+    rare = known.where(F.col("n") <= many).select("high", "low", "owner", F.lit(0).cast("long").alias("salt"))
+    salt = F.when(F.col("first").isNull(), 0).otherwise(F.xxhash64("doc_id", "begin").bitwiseOR(F.lit(1)))
+    owned = chunks.join(F.broadcast(common), ["high", "low"], "left").withColumn("salt", salt).join(rare, ["high", "low", "salt"], "left")
+    repeats = owned.where("again OR doc_id > coalesce(first, owner)").select("doc_id", "begin", "end").distinct()
     broken = "coalesce(lag(end) OVER (PARTITION BY doc_id ORDER BY begin) < begin, true)"
     runs = (
         repeats.withColumn("first", F.expr(broken))
