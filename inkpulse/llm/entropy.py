@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from inkpulse.llm.rolling import HASH_BYTES, blocks, mix, word_hashes, word_places
 
 #: Bytes of text in a pack, and in the packs whose words and pairs fill one shard.
-PACK_BYTES, SHARD_BYTES = 8 << 20, 16 << 20
+PACK_BYTES, SHARD_BYTES = 6 << 20, 12 << 20
 #: Words have odd keys and pairs even ones. START precedes the first word of a text, and
 #: ALL counts the words of all texts.
 ODD, START, ALL = np.uint64(1), np.uint64(0), np.uint64(2)
@@ -65,8 +65,9 @@ def _counts(docs: pa.Table, target: np.ndarray) -> tuple[np.ndarray, ...]:
     before_at = np.where(before == START, 0, np.append(0, word_at[:-1])[: len(word)])
     counts = []
     for chosen in (np.ones(len(sizes), bool), target):
-        mine = np.repeat(chosen, sizes)
-        n = np.bincount(np.concatenate([word_at[mine], pair_at[mine]]), minlength=len(keys))
+        mine = slice(None) if chosen.all() else np.repeat(chosen, sizes)
+        n = np.bincount(word_at[mine], minlength=len(keys))
+        n += np.bincount(pair_at[mine], minlength=len(keys))
         n[at[0]], n[at[1]] = np.count_nonzero(sizes[chosen]), sizes[chosen].sum()
         counts.append(n)
     return keys, *counts, word_at, before_at, pair_at, sizes
