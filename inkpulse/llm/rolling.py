@@ -23,8 +23,8 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges [first, last) of texts of about `limit` bytes; a longer text stands alone."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    """Ranges [first, last) of texts of about `limit` bytes; a longer text stands alone, and nulls have no length."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     first, done = 0, 0
     while first < len(ends):
         last = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))

@@ -266,11 +266,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     return shards.mapInArrow(_shards(length), f"id {kind}, begin int, end int").withColumnRenamed("id", "doc_id")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, characters: bool = False) -> DataFrame:
     """Removes every byte that a string of `length` bytes covers which also starts earlier.
 
     Returns one row per doc_id: n_bytes, n_removed, n_spans (unbroken removed runs) and `kept`,
     the remaining bytes. Strings are judged on the texts as given, and never cross documents.
+    With `characters`, `kept` is a string, without the bytes of characters that a cut divides.
     Null texts are empty. Rows that repeat a doc_id must be equal and are judged
     as one document; rows without one are left out.
     """
@@ -278,6 +279,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     joined = docs.repartition("doc_id").join(spans.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    finish = (lambda raw: raw.decode("utf-8", "ignore")) if characters else bytes
+    said = "string" if characters else "binary"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,13 +293,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                         kept.append(text[at : max(at, span[0])])
                         removed += max(0, span[1] - max(at, span[0]))
                         at = max(at, span[1])
-                    rows.append((len(text), removed, runs, b"".join([*kept, text[at:]])))
+                    rows.append((len(text), removed, runs, finish(b"".join([*kept, text[at:]]))))
                 n, removed, runs, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                    [part["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, said)],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
     return joined.select("doc_id", F.col("text").cast("binary").alias("text"), "spans").mapInArrow(
-        remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+        remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept {said}"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkpulse.llm.arrow import map_texts
+from inkpulse.llm.rolling import blocks
 
 WORDS = re.compile(rb"[a-z\x80-\xff]+").findall
 #: Windows end with a word where one ends in time.
@@ -172,7 +173,9 @@ def drop_toxic(docs: DataFrame, model: Toxicity, limit: float) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = model.measure()
         for batch in batches:
-            texts = batch["text"].cast(pa.large_binary())
-            yield batch.filter(pa.array([model.score(model.evidence(measure(t.as_py() or b""))) < limit for t in texts], pa.bool_()))
+            for first, last in blocks(batch["text"]):
+                part = batch.slice(first, last - first)
+                scores = [model.score(model.evidence(measure((t or "").encode()))) for t in part["text"].to_pylist()]
+                yield part.filter(pa.array([score < limit for score in scores], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
