@@ -7,20 +7,13 @@ what stands before it.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from inkpulse.llm import jaccard, mixing, pieces, queries, suffixes, toxicity
 from inkpulse.session import materialize
 
 
-@F.pandas_udf(StringType())
-def whole_characters(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that aren't scored as toxic."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir, docs), queries.TOXIC_SCORE)
@@ -38,8 +31,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Where a cut divides a character its remaining bytes go too. Documents without an id stay whole.
     """
-    cut = suffixes.remove_repeats(docs, 100).select(
-        F.struct("doc_id", "n_removed", whole_characters("kept").alias("text")).alias("cut")
+    cut = suffixes.remove_repeats(docs, 100, characters=True).select(
+        F.struct("doc_id", "n_removed", F.col("kept").alias("text")).alias("cut")
     )
     rest = docs.where("doc_id IS NOT NULL").withColumn("text", F.when(F.col("text").isNotNull(), F.lit("")))
     rows = rest.dropDuplicates(["doc_id"]).select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("cut.doc_id"))
