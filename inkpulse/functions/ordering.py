@@ -8,14 +8,12 @@ without that bottleneck:
 
 1. range-partition the rows on (group, order) so a hot group is cut into
    contiguous slices spread over many tasks;
-2. take running sums inside each (slice, group), a bounded window;
-3. add, per (slice, group), the totals of the earlier slices of that group,
-   a small table with at most one row per slice and group.
-
-The slice-tagged rows are materialised once with a reliable `checkpoint()`
-(in the session's shared checkpoint folder) before they are read twice: a
-range partitioning samples its boundaries each time it runs, so two
-independent runs could cut the slices differently.
+2. take running sums inside each (slice, group), a bounded window, and store
+   the rows once: a range partitioning samples its boundaries each time it
+   runs, so two runs could cut the slices differently;
+3. add what the earlier slices of a group hold. Only the first group of a
+   slice can have begun before it, so this is one row per slice, small enough
+   to send to every task whatever the size of the table.
 
 The result equals `sum(v).over(partitionBy(group).orderBy(order))` with a
 rows frame, provided the order is total.
@@ -28,13 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
-
-
-def require_checkpoint_dir(spark) -> str:
-    from inkpulse.session import checkpoint_dir
+from inkpulse.session import materialize
 
-    return checkpoint_dir(spark)
+_SLICE = "_slice"
 
 
 def _slices(df: DataFrame) -> int:
@@ -54,7 +48,8 @@ def running_totals(
 
     `order` must be a total order within each group (ascending column
     expressions; use `F.col(c).desc()` for descending). With
-    `inclusive=False` the current row is left out of its own sum.
+    `inclusive=False` the current row is left out of its own sum. Rows whose
+    group is null form a group of their own.
     """
     group = list(group)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
@@ -72,29 +67,32 @@ def running_totals(
     )
     for name in values:
         staged = staged.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_window))
-    require_checkpoint_dir(staged.sparkSession)
-    staged = staged.checkpoint(eager=True)
-    totals = staged.groupBy(_SLICE, *group).agg(
-        *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values]
-    )
-    earlier = (
-        Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    staged = materialize(staged.withColumn("_row", F.row_number().over(local_window)), "running-totals")
+
+    key = F.struct(F.lit(0).alias("_"), *group)
+    edges = staged.groupBy(_SLICE).agg(
+        F.min(key).alias("_first"),
+        F.max(key).alias("_last"),
+        F.max_by(F.struct("_row", *[f"_l_{name}" for name in values]), F.struct(key, "_row")).alias("_end"),
     )
-    offsets = totals.select(
+    so_far = Window.partitionBy("_last").orderBy(_SLICE)
+    before = Window.orderBy(_SLICE)
+    carried = edges.select(
+        _SLICE, "_first", "_last", *[F.sum(f"_end._l_{name}").over(so_far).alias(name) for name in values]
+    ).select(
         _SLICE,
-        *group,
-        *[
-            F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_o_{name}")
-            for name in values
-        ],
+        F.col("_first").eqNullSafe(F.lag("_last").over(before)).alias("_goes_on"),
+        "_first",
+        *[F.lag(name).over(before).alias(f"_o_{name}") for name in values],
     )
-    out = staged.join(offsets, [_SLICE, *group], "inner")
+    out = staged.join(F.broadcast(carried), _SLICE)
+    goes_on = F.col("_goes_on") & key.eqNullSafe(F.col("_first"))
     for name in values:
-        running = F.col(f"_l_{name}") + F.col(f"_o_{name}")
+        running = F.col(f"_l_{name}") + F.when(goes_on, F.coalesce(f"_o_{name}", F.lit(0))).otherwise(F.lit(0))
         if not inclusive:
             running = running - F.col(f"_v_{name}")
         out = out.withColumn(name, running)
-    drop = [_SLICE] + [f"_{p}_{name}" for name in values for p in ("v", "l", "o")]
+    drop = [_SLICE, "_row", "_goes_on", "_first"] + [f"_{p}_{name}" for name in values for p in ("v", "l", "o")]
     return out.drop(*drop)
 
 
