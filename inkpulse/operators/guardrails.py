@@ -1,15 +1,16 @@
 """Editorial guardrails: boosts, maximal marginal relevance, desk caps and pins.
 
-MMR is a short sequential fold per reader (k picks over a shortlist), so it
-runs as `applyInPandas` grouped by reader. A group is one reader's shortlist,
-whose length is the shortlist parameter (200 by default) and never grows
-with the log, so no task holds an unbounded group. Pins are editorial rules
+MMR is a short sequential fold per reader (k picks over a shortlist). Readers
+are sorted into partitions, and each pick is made for all readers of an Arrow
+batch at once. A task holds one batch and the reader at its edge, whose length
+is the shortlist parameter (200 by default) and never grows with the log. Pins are editorial rules
 shared by all readers; after de-duplication at most k of them can be used,
 so that bounded list travels with the function.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,54 +59,64 @@ def editorial_boost(scores: DataFrame, boosts: DataFrame) -> DataFrame:
     return joined.withColumn("boosted", F.col("score") * F.col("boost"))
 
 
-def _mmr_fn(params: MmrParams, pins: list[tuple[str, list[float], str]]):
-    lam, k, cap = params.lam, params.k, params.max_per_desk
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("order", kind="stable").reset_index(drop=True)
-        uid = pdf["user_id"].iloc[0]
-        ids = pdf["news_id"].to_numpy()
-        rel = pdf["relevance"].to_numpy(dtype=np.float64)
-        desks = pdf["category"].fillna("").to_numpy()
-        vecs = np.stack(pdf["vec"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 1))
-        taken = np.zeros(len(pdf), dtype=bool)
-        redundancy = np.zeros(len(pdf))
-        any_pick = False
-        desk_used: dict[str, int] = {}
-        rows = []
-        rel_by_id = dict(zip(ids, rel))
-        for pid, pvec, pdesk in pins[:k]:
-            taken |= ids == pid
-            sims = vecs @ np.asarray(pvec, dtype=np.float64) if len(pdf) else redundancy
-            redundancy = np.maximum(redundancy, sims) if any_pick else sims
-            any_pick = True
-            if pdesk:
-                desk_used[pdesk] = desk_used.get(pdesk, 0) + 1
-            rows.append((uid, len(rows) + 1, pid, True, rel_by_id.get(pid), None))
-        while len(rows) < k:
-            ok = ~taken
-            if cap is not None:
-                for d, used in desk_used.items():
-                    if used >= cap:
-                        ok &= desks != d
-            if not ok.any():
-                break
-            value = lam * rel - (1.0 - lam) * (redundancy if any_pick else 0.0)
-            key = np.where(ok, np.round(value, 9), -np.inf)
-            i = int(np.argmax(key))
-            taken[i] = True
-            sims = vecs @ vecs[i]
-            redundancy = np.maximum(redundancy, sims) if any_pick else sims
-            any_pick = True
-            if desks[i]:
-                desk_used[desks[i]] = desk_used.get(desks[i], 0) + 1
-            rows.append((uid, len(rows) + 1, ids[i], False, float(rel[i]), float(value[i])))
-        return pd.DataFrame(
-            rows,
-            columns=["user_id", "rank", "news_id", "pinned", "relevance", "mmr_score"],
+def _whole_readers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tables that hold all rows of their readers, from batches sorted by reader."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if len(held):
+            readers = pd.factorize(held["user_id"], use_na_sentinel=False)[0]
+            last = int(np.searchsorted(readers, readers[-1]))  # this reader may go on in the next batch
+            if last:
+                yield held[:last].reset_index(drop=True)
+                held = held[last:]
+    if held is not None and len(held):
+        yield held.reset_index(drop=True)
+
+
+def _pick(rows: pd.DataFrame, params: MmrParams, pins: list[tuple[str, list[float], str]]) -> pd.DataFrame:
+    """The picks of every reader in `rows`, which are sorted by reader and order."""
+    reader = pd.factorize(rows["user_id"], use_na_sentinel=False)[0]
+    starts = np.flatnonzero(np.diff(reader, prepend=-1))
+    users, ids, place = rows["user_id"].to_numpy()[starts], rows["news_id"].to_numpy(), np.arange(len(rows))
+    relevance = rows["relevance"].to_numpy(np.float64)
+    vectors = np.stack(rows["vec"].to_numpy()).astype(np.float64)
+    desks = rows["category"].to_numpy()
+    free, in_desk = ~np.isnan(relevance), np.zeros(len(rows), np.int64)
+    closest, made = np.full(len(rows), -np.inf), []
+
+    def add(rank: int, who, news, pinned: bool, rel, score) -> None:
+        made.append(
+            pd.DataFrame(
+                {"user_id": who, "rank": rank, "news_id": news, "pinned": pinned, "relevance": rel, "mmr_score": score}
+            )
         )
 
-    return run
+    for news, vector, desk in pins[: params.k]:
+        same = ids == news
+        at = np.maximum.reduceat(np.where(same, place, -1), starts)
+        add(len(made) + 1, users, news, True, np.where(at >= 0, relevance[at], np.nan), np.nan)
+        free &= ~same
+        closest = np.maximum(closest, vectors @ np.asarray(vector, np.float64))
+        in_desk += (desks == desk) & (desk != "")
+    while len(made) < params.k:
+        redundancy = closest if made else np.zeros(len(rows))
+        value = params.lam * relevance - (1.0 - params.lam) * redundancy
+        allowed = free if params.max_per_desk is None else free & ((in_desk == 0) | (in_desk < params.max_per_desk))
+        key = np.where(allowed, np.round(value, 9), -np.inf)
+        best = np.maximum.reduceat(key, starts)
+        at = np.minimum.reduceat(np.where(key == best[reader], place, len(rows)), starts)
+        going = best > -np.inf
+        if not going.any():
+            break
+        chosen = at[going]
+        add(len(made) + 1, users[going], ids[chosen], False, relevance[chosen], value[chosen])
+        free[chosen] = False
+        # Readers without a candidate left never pick again, so what theirs are compared with is of no account.
+        pick = at[reader]
+        closest = np.maximum(closest, np.einsum("ij,ij->i", vectors, vectors[pick]))
+        in_desk += (desks == desks[pick]) & (desks != "")
+    return pd.concat(made) if made else rows.iloc[:0].assign(rank=0, pinned=False, mmr_score=0.0)
 
 
 def mmr_rerank(
@@ -119,6 +130,7 @@ def mmr_rerank(
     lam * relevance - (1 - lam) * (max cosine to the picks so far), skipping
     desks that already hold `max_per_desk` picks; the earlier candidate wins
     a tie. Pins, if given as (pin_rank, news_id, vec, category), go first.
+    Candidates without a relevance are never picked.
     """
     pin_list: list[tuple[str, list[float], str]] = []
     if pins is not None:
@@ -134,7 +146,13 @@ def mmr_rerank(
         "vec",
         F.coalesce("category", F.lit("")).alias("category"),
     )
-    return cols.groupBy("user_id").applyInPandas(_mmr_fn(params, pin_list), MMR_SCHEMA)
+    columns = [field.split()[0] for field in MMR_SCHEMA.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_readers(batches):
+            yield _pick(rows, params, pin_list)[columns]
+
+    return cols.repartition("user_id").sortWithinPartitions("user_id", "order").mapInPandas(run, MMR_SCHEMA)
 
 
 def shortlist_with_vectors(
