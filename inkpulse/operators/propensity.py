@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkpulse.functions.columns import dot
+from inkpulse.functions.matrices import sum_matrices
 
 BASE_FEATURES = ["cosine", "log_history", "entropy", "hour", "popularity"]
 
@@ -135,91 +136,68 @@ def fit_click_logistic(
 
     spark = rows.sparkSession
     feats = feature_columns(desks)
-    # The design columns feed two passes (scaling statistics, then Newton
-    # steps); computing them once halves the cost of the fit.
-    design = materialize(
-        rows.select(F.col("clicked"), *[col.alias(f"f{i}") for i, (_, col) in enumerate(feats)]),
-        "click_design",
-    )
-    feats = [(name, F.col(f"f{i}")) for i, (name, _) in enumerate(feats)]
-    rows = design
-    stats = rows.agg(
+    # Every Newton step reads all rows, so they are spread over all cores and written once.
+    wanted = rows.select(F.col("clicked"), *[col.alias(f"x{i}") for i, (_, col) in enumerate(feats)])
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    design = materialize(wanted.repartition(tasks), "click_design")
+    stats = design.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("clicked").alias("pos"),
-        *[F.avg(col).alias(f"m{i}") for i, (_, col) in enumerate(feats)],
-        *[F.stddev_pop(col).alias(f"s{i}") for i, (_, col) in enumerate(feats)],
+        *[F.avg(f"x{i}").alias(f"m{i}") for i in range(len(feats))],
+        *[F.stddev_pop(f"x{i}").alias(f"s{i}") for i in range(len(feats))],
     ).first()
     n, pos = int(stats["n"]), int(stats["pos"] or 0)
     if pos == 0 or pos == n:
         raise SingleClassError("click model needs both clicked and unclicked events")
     means = [float(stats[f"m{i}"]) for i in range(len(feats))]
     scales = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(feats))]
-    xs = [((col - F.lit(means[i])) / F.lit(scales[i])) for i, (_, col) in enumerate(feats)]
-    weight = F.when(F.col("clicked") == 1, F.lit(n / (2.0 * pos))).otherwise(
-        F.lit(n / (2.0 * (n - pos)))
-    )
-    scaled = rows.select(
-        F.col("clicked").cast("double").alias("y"),
-        weight.alias("w"),
-        *[x.alias(f"x{i}") for i, x in enumerate(xs)],
-    )
-    theta = newton_logistic(scaled, len(feats), c, max_iter)
+    theta = newton_logistic(design, means, scales, (n / (2.0 * (n - pos)), n / (2.0 * pos)), c, max_iter)
     table = [(name, means[i], scales[i], float(theta[i])) for i, (name, _) in enumerate(feats)]
     table.append(("intercept", 0.0, 1.0, float(theta[-1])))
     df = spark.createDataFrame(table, "feature string, mean double, scale double, coefficient double")
     return ClickModel(df, desks)
 
 
-def _partials_fn(theta: np.ndarray, p: int):
-    def run(batches):
-        import pandas as pd
-
-        f_sum, g_sum, h_sum = 0.0, np.zeros(p + 1), np.zeros((p + 1, p + 1))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.column_stack([pdf[f"x{i}"].to_numpy(dtype=float) for i in range(p)] + [np.ones(len(pdf))])
-            y = pdf["y"].to_numpy(dtype=float)
-            w = pdf["w"].to_numpy(dtype=float)
-            z = x @ theta
-            prob = 1.0 / (1.0 + np.exp(-z))
-            loss = np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z
-            f_sum += float(w @ loss)
-            g_sum += x.T @ (w * (prob - y))
-            h_sum += (x * (w * prob * (1.0 - prob))[:, None]).T @ x
-        yield pd.DataFrame({"f": [f_sum], "g": [g_sum.tolist()], "h": [h_sum.ravel().tolist()]})
-
-    return run
-
-
-def newton_logistic(rows: DataFrame, p: int, c: float = 1.0, max_iter: int = 100, tol=1e-10):
+def newton_logistic(
+    design: DataFrame,
+    means: list[float],
+    scales: list[float],
+    weights: tuple[float, float],
+    c: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-10,
+) -> np.ndarray:
     """Minimise 0.5|b|^2 + c * sum w * logloss (intercept unpenalised) by Newton steps.
 
-    `rows` holds y, w and x0..x{p-1}. It is written once below the
-    checkpoint folder (one pass, and a lineage cut); each step is
-    then one pass in which every partition contributes its partial
-    objective, gradient and (p+1) x (p+1) Hessian: one small row per
-    partition, summed on the driver. The solve happens on that small matrix. The objective is strictly
-    convex, so the optimum is unique; a step that raises it is halved.
+    `design` holds `clicked` and x0, x1, ..., which each step scales by `means` and
+    `scales` as it reads them; `weights` are those of unclicked and clicked rows. It
+    is read once per step, so it should be a stored table. A step brings one matrix
+    of objective, gradient and Hessian to the driver, which solves for the next. The
+    objective is strictly convex, so the optimum is unique; a step that raises it is
+    halved.
     """
-    from inkpulse.session import materialize
-
-    # Every step is a full pass, so the rows are spread over all cores first.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    data = materialize(spread, "click_design")
+    p = len(means)
     q = p + 1
     penal = np.r_[np.ones(p), 0.0]
-    schema = "f double, g array<double>, h array<double>"
+    centre, spread = np.array(means), np.array(scales)
 
     def stats(th):
-        parts = data.mapInPandas(_partials_fn(th, p), schema).collect()
-        f_all = sum(r["f"] for r in parts)
-        g_all = np.sum([np.asarray(r["g"], dtype=float) for r in parts], axis=0)
-        h_all = np.sum([np.asarray(r["h"], dtype=float) for r in parts], axis=0)
-        f = 0.5 * float(np.sum(penal * th * th)) + c * f_all
-        g = penal * th + c * g_all
-        hm = c * h_all.reshape(q, q) + np.diag(penal)
-        return f, g, hm
+        def part(pdf):
+            """Hessian and gradient side by side, and the objective in the corner below."""
+            x = (pdf[[f"x{i}" for i in range(p)]].to_numpy(dtype=float) - centre) / spread
+            x = np.column_stack([x, np.ones(len(x))])
+            y = pdf["clicked"].to_numpy(dtype=float)
+            w, z = np.where(y == 1, weights[1], weights[0]), x @ th
+            prob = 1.0 / (1.0 + np.exp(-z))
+            out = np.zeros((q + 1, q + 1))
+            out[:q, :q] = (x * (w * prob * (1.0 - prob))[:, None]).T @ x
+            out[:q, q] = x.T @ (w * (prob - y))
+            out[q, q] = w @ (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z)
+            return out
+
+        total = c * sum_matrices(design, part, q + 1, q + 1)
+        f = 0.5 * float(np.sum(penal * th * th)) + total[q, q]
+        return f, penal * th + total[:q, q], total[:q, :q] + np.diag(penal)
 
     theta = np.zeros(q)
     f, g, hm = stats(theta)
