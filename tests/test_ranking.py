@@ -10,3 +10,15 @@ def test_scores_without_a_slate_are_an_error(spark):
     slates = spark.createDataFrame([], "row_seq long")
     with pytest.raises(Exception, match="no slate"):
         ranking.ranking_report({"content": scored}, slates, spark.range(1).select("id")).collect()
+
+
+def test_unread_pairs_of_many_blocks(spark):
+    read = {(f"U{i}", f"N{i * j % 31}") for i in range(0, 23, 2) for j in range(9)}
+    args = (
+        spark.range(23).selectExpr("concat('U', id) AS user_id"),
+        spark.range(31).selectExpr("concat('N', id) AS news_id"),
+        spark.createDataFrame(sorted(read), "user_id string, news_id string"),
+    )
+    got = ranking.unseen_candidates(*args, reader_block=7, pool_block=10).collect()
+    want = [(f"U{i}", f"N{j}") for i in range(23) for j in range(31) if (f"U{i}", f"N{j}") not in read]
+    assert sorted(map(tuple, got)) == sorted(want)
