@@ -54,6 +54,25 @@ def test_a_task_holds_few_scores_at_a_time():
     assert most < 100e6
 
 
+def test_a_task_holds_few_picks_at_a_time(monkeypatch):
+    """Made-up readers, each with one read article, whose picks leave the task in small parts."""
+    monkeypatch.setattr(ranking, "PICKS_AT_ONCE", 9)
+    items = pd.DataFrame({"is_item": True, "cid": [f"N{i}" for i in range(5)], "vec": [np.array([float(i)]) for i in range(5)]})
+    asked = [
+        row
+        for i in range(10)
+        for row in ({"qid": f"U{i}", "excl": np.array([f"N{i % 5}"])}, {"qid": f"U{i}", "vec": np.array([1.0])})
+    ]
+    rows = pd.concat([items, pd.DataFrame(asked).assign(is_item=False)], ignore_index=True).astype(object)
+    rows["is_item"] = rows["is_item"].astype(bool)
+    rows = rows.where(rows.notna(), None)
+    parts = list(ranking._top_of_batches(3)(iter([rows[:3], rows[3:12], rows[12:]])))
+    assert max(map(len, parts)) <= 9
+    got = pd.concat(parts)
+    want = [(f"U{i}", n) for i in range(10) for n in [f"N{j}" for j in range(4, -1, -1) if j != i % 5][:3]]
+    assert list(zip(got["qid"], got["cid"])) == want
+
+
 def test_unread_pairs_of_many_blocks(spark):
     read = {(f"U{i}", f"N{i * j % 31}") for i in range(0, 23, 2) for j in range(9)}
     args = (
