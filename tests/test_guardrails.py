@@ -80,6 +80,26 @@ def test_reranking_equals_a_greedy_loop(spark, shortlist, cap, pinned, batch):
         assert [p[4] for p in got[user]] == pytest.approx([p[4] for p in want])
 
 
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_vectors_are_sent_once_to_each_block_of_readers(spark, shortlist, batch):
+    """Shortlists without vectors, one of whose articles no table knows, give the same picks."""
+    known = {r[2]: (r[4], r[5]) for r in shortlist if r[2] != "N7"}
+    rows = [(*r[:4], *(known.get(r[2]) or ([0.0] * 8, None))) for r in shortlist]
+    articles = spark.createDataFrame([(n, *v) for n, v in known.items()], "news_id string, vec array<double>, category string")
+    bare = spark.createDataFrame([r[:4] for r in shortlist], "user_id string, order int, news_id string, relevance double")
+    params = guardrails.MmrParams(5, 0.7, 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        got = guardrails.mmr_rerank(bare, params, articles=articles).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [(u, *p) for u in {r[0] for r in rows} for p in greedy([r for r in rows if r[0] == u], params)]
+    place = lambda r: (r[0] or "", r[1])
+    got, want = sorted(map(tuple, got), key=place), sorted(want, key=place)
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
+
+
 def test_no_readers_no_picks(spark):
     assert guardrails.mmr_rerank(spark.createDataFrame([], SHORTLIST)).collect() == []
 
