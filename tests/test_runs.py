@@ -6,7 +6,10 @@ from __future__ import annotations
 import re
 import tempfile
 
-from inkpulse.plans import runs
+import pytest
+
+from inkpulse.operators import propensity
+from inkpulse.plans import jobs, runs
 from inkpulse.plans.context import Derived
 
 from .conftest import data_dir
@@ -46,6 +49,20 @@ def test_run_report_marks_every_metric(spark):
     assert basis["off_policy_dr_value"] == "model" and basis["off_policy_ips_value"] == "logged"
 
 
+def test_parts_of_a_run_share_its_tables(spark, monkeypatch):
+    path, made = data_dir("odd"), []
+    features = propensity.click_features
+    monkeypatch.setattr(propensity, "click_features", lambda *a: made.append(1) or features(*a))
+    d = runs.shared_tables(spark, path)
+    d.click_model("train")
+    for job in (jobs.audience_report, jobs.ranking_report, jobs.dataset_summary, jobs.send_time_report):
+        shared = [r.asDict() for r in job(spark, path, d=d).collect()]
+        assert len(made) == 1
+        alone = [r.asDict() for r in job(spark, path).collect()]
+        made[1:] = []
+        assert len(shared) == len(alone) and all(a == pytest.approx(b) for a, b in zip(shared, alone))
+
+
 def test_settings_hash_is_stable():
     a = runs.settings_hash({"seed": 1, "k": 5})
     assert a == runs.settings_hash({"k": 5, "seed": 1}) and len(a) == 12
